@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firegrid.config import FEATURES, LABEL
 from firegrid.functions.parsing import nan_to_null
+from firegrid.session import ensure_checkpoint_dir
 
 
 def model_features(facts: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
@@ -42,8 +43,14 @@ def fit_forest(
     seed: int = 42,
     max_depth: int = 10,
     max_bins: int = 64,
+    max_memory_mb: int = 1024,
 ):
-    """Fit a random-forest regressor on the facts; returns the MLlib model."""
+    """Fit a random-forest regressor on the facts; returns the MLlib model.
+
+    The training rows are persisted for the duration of the fit, since MLlib
+    passes over them once per tree level.
+    """
+    from pyspark import StorageLevel
     from pyspark.ml.regression import RandomForestRegressor
 
     forest = RandomForestRegressor(
@@ -55,9 +62,14 @@ def fit_forest(
         bootstrap=True,
         maxDepth=max_depth,
         maxBins=max_bins,
+        maxMemoryInMB=max_memory_mb,
         seed=seed,
     )
-    return forest.fit(training_rows(facts, features, label))
+    rows = training_rows(facts, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def feature_importances(model, features: Sequence[str] = FEATURES, spark=None) -> DataFrame:
@@ -77,27 +89,34 @@ def feature_importances(model, features: Sequence[str] = FEATURES, spark=None) -
 
 def forest_feature_importances(facts: DataFrame, **params) -> DataFrame:
     """Importances of the weather features in one forest over all facts."""
-    training = facts
-    model = fit_forest(training, **params)
-    return feature_importances(model, spark=facts.sparkSession)
+    return feature_importances(fit_forest(facts, **params), spark=facts.sparkSession)
 
 
-def forest_importances_by_region(facts: DataFrame, **params) -> DataFrame:
+def forest_importances_by_region(facts: DataFrame, parallel_fits: int = 4, **params) -> DataFrame:
     """One forest per region, each trained on that region's facts.
 
-    Regions come from configuration-sized data; each fit is itself a
-    distributed MLlib job over the region's rows.
+    The region list is configuration-sized.  Each fit is a distributed MLlib
+    job over the region's rows; ``parallel_fits`` fits run at once so small
+    regions share the cluster instead of queueing.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = facts.sparkSession
-    labelled = facts.where(nan_to_null(LABEL).isNotNull())
+    ensure_checkpoint_dir(spark)
+    # Stored once, so the per-region fits do not rebuild the facts each time.
+    labelled = facts.where(nan_to_null(LABEL).isNotNull()).checkpoint()
     regions = [row["region"] for row in labelled.select("region").distinct().orderBy("region").collect()]
-    tables = []
-    for region in regions:
-        subset = labelled.where(F.col("region") == F.lit(region)) if region is not None else labelled.where(
-            F.col("region").isNull()
-        )
+
+    def fit_region(region):
+        subset = labelled.where(F.col("region").eqNullSafe(F.lit(region)))
         importances = feature_importances(fit_forest(subset, **params), spark=spark)
-        tables.append(importances.select(F.lit(region).cast("string").alias("region"), "feature", "importance", "rank"))
+        rows = [(region, r["feature"], r["importance"], r["rank"]) for r in importances.collect()]
+        return rows
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel_fits))) as pool:
+        per_region = list(pool.map(fit_region, regions))
+    schema = "region string, feature string, importance double, rank int"
+    tables = [spark.createDataFrame(rows, schema) for rows in per_region]
     if not tables:
         return spark.createDataFrame([], "region string, feature string, importance double, rank int")
     result = tables[0]

@@ -158,3 +158,22 @@ FROM (SELECT *, date - (row_number() OVER (PARTITION BY region, grid_lat, grid_l
       FROM ({_COMPLETE_ACTIVITY}))
 GROUP BY region, grid_lat, grid_lon, island"""
 )
+
+HEAVY_HITTER_CELLS_SQL = (
+    DETECTION_CTES.rstrip("\n")
+    + """,
+per_cell AS (
+  SELECT region, grid_lat, grid_lon, count(*) AS c FROM cells
+  WHERE grid_lat IS NOT NULL AND grid_lon IS NOT NULL GROUP BY ALL),
+per_region AS (SELECT region, sum(c) AS d FROM per_cell GROUP BY region)
+SELECT region, grid_lat, grid_lon, c::BIGINT AS estimated_detections
+FROM per_cell JOIN per_region USING (region) WHERE c >= 0.01 * d"""
+)
+
+REGION_TOTALS_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """
+SELECT region, count(*)::BIGINT AS detections, count(frp)::BIGINT AS frp_rows, sum(frp) AS total_frp
+FROM typed GROUP BY region"""
+)

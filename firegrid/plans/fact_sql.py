@@ -99,3 +99,31 @@ all_long AS ("""
 SELECT f.region, f.measure, f.v AS fire_mean, a.v AS all_mean, f.v - a.v AS difference
 FROM fire_long f LEFT JOIN all_long a ON a.region = f.region AND a.measure = f.measure"""
 )
+
+
+def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    dp = f"(radians({lat2}) - radians({lat1}))"
+    dl = f"(radians({lon2}) - radians({lon1}))"
+    h = f"(pow(sin({dp} / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin({dl} / 2), 2))"
+    return f"(2 * 6371.0 * asin(least(1.0, sqrt({h}))))"
+
+
+NEAREST_POINT_FACTS_SQL = (
+    FACT_CTES
+    + f""", points AS (
+  SELECT region, date, latitude, longitude, avg(temp_max) AS temp_max, avg(temp_min) AS temp_min,
+         avg(precipitation) AS precipitation, avg(wind_max) AS wind_max, avg(humidity) AS humidity
+  FROM wdays WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+cand AS (
+  SELECT a.region, a.grid_lat, a.grid_lon, a.date, a.detection_count, a.total_frp,
+         p.latitude AS point_lat, p.longitude AS point_lon,
+         {_haversine('a.grid_lat', 'a.grid_lon', 'p.latitude', 'p.longitude')} AS distance_km,
+         p.temp_max, p.temp_min, p.precipitation, p.wind_max, p.humidity
+  FROM activity a JOIN points p ON a.region = p.region AND a.date = p.date
+  WHERE a.grid_lat IS NOT NULL AND a.grid_lon IS NOT NULL)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY region, grid_lat, grid_lon, date
+                               ORDER BY distance_km, point_lat, point_lon) AS rn
+  FROM cand WHERE distance_km <= 50.0)
+WHERE rn = 1"""
+)

@@ -103,3 +103,8 @@ LANDED_PAYLOADS_SQL = f"""SELECT object_key, {segment('object_key', 2)} AS regio
        max(fetched_at) AS fetched_at,
        arg_max(octet_length(encode(body)), (fetched_at, request_id))::BIGINT AS body_bytes
 FROM fetch_responses WHERE {_GOOD} GROUP BY object_key"""
+
+LATEST_RESPONSE_SQL = """SELECT object_key, arg_max(request_id, (fetched_at, request_id)) AS request_id,
+       arg_max(status, (fetched_at, request_id)) AS status, max(fetched_at) AS fetched_at,
+       count(*)::BIGINT AS attempts
+FROM fetch_responses GROUP BY object_key"""
