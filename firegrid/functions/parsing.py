@@ -30,11 +30,9 @@ def parse_number(text) -> Column:
     not a plain decimal number (commas, full-width digits, hex, words,
     overflow to infinity) gives null.
     """
-    text = as_column(text)
-    value = F.regexp_extract(text, NUMBER_REGEX, 1).try_cast("double")
-    return F.when(
-        text.rlike(NUMBER_REGEX) & (F.abs(value) <= F.lit(_LARGEST_DOUBLE)), value
-    )
+    # One regex pass: a text that does not match extracts as '' and becomes null.
+    value = F.nullif(F.regexp_extract(as_column(text), NUMBER_REGEX, 1), F.lit("")).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(_LARGEST_DOUBLE), value)
 
 
 def parse_iso_date(text) -> Column:

@@ -16,6 +16,8 @@ node.  Each round is a few joins and aggregates; the lineage is cut with
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from firegrid.config import CELLS_PER_DEGREE
 from firegrid.operators.activity import complete_keys
 from firegrid.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def _nodes(activity: DataFrame, cells_per_degree: int) -> DataFrame:
     """Nodes with integer-valued (double) day and cell indices and an ordered id."""
@@ -60,32 +64,43 @@ def _edges(nodes: DataFrame) -> DataFrame:
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(region, node, label) with label = smallest node id of the node's component."""
+    """(region, node, label) with label = smallest node id of the node's component.
+
+    Each round: a node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label.  Whether anything changed
+    is computed in the same pass and read back from the checkpoint.
+    """
     ensure_checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint()
     labels = nodes.select("region", "node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    for round_number in range(1, max_rounds + 1):
         offered = edges.join(labels.select("region", F.col("node").alias("src"), "label"), ["region", "src"]).select(
-            "region", F.col("dst").alias("node"), "label"
+            "region", F.col("dst").alias("node"), "label", F.lit(None).alias("previous")
+        )
+        own = labels.select("region", "node", "label", F.col("label").alias("previous"))
+        relaxed = (
+            own.unionByName(offered, allowMissingColumns=False)
+            .groupBy("region", "node")
+            .agg(F.min("label").alias("label"), F.max("previous").alias("previous"))
         )
-        relaxed = labels.unionByName(offered).groupBy("region", "node").agg(F.min("label").alias("label"))
         jumped = (
             relaxed.join(
                 relaxed.select("region", F.col("node").alias("label"), F.col("label").alias("label_of_label")),
                 ["region", "label"],
                 "left",
             )
-            .select("region", "node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
+            .select(
+                "region",
+                "node",
+                F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
+                "previous",
+            )
+            .withColumn("changed", F.col("label") != F.col("previous"))
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "previous"), ["region", "node"])
-            .where(F.col("label") != F.col("previous"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("region", "node", "label")
+        if jumped.where("changed").limit(1).count() == 0:
+            log.info("fire events: components settled after %d rounds", round_number)
             return labels
     raise RuntimeError(f"fire events did not converge in {max_rounds} rounds")
 
