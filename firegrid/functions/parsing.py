@@ -15,7 +15,7 @@ from firegrid.functions.columns import as_column
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction, optional exponent.  Surrounding spaces and tabs are allowed.
-NUMBER_REGEX = r"^[ \t]*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t]*$"
+NUMBER_REGEX = r"^[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?[ \t]*$"
 
 # An ISO calendar date, exactly yyyy-mm-dd.
 ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -30,9 +30,12 @@ def parse_number(text) -> Column:
     not a plain decimal number (commas, full-width digits, hex, words,
     overflow to infinity) gives null.
     """
-    # One regex pass: a text that does not match extracts as '' and becomes null.
-    value = F.nullif(F.regexp_extract(as_column(text), NUMBER_REGEX, 1), F.lit("")).try_cast("double")
-    return F.when(F.abs(value) <= F.lit(_LARGEST_DOUBLE), value)
+    text = as_column(text)
+    # Cast first: the stricter pattern check then runs only on text that cast.
+    value = F.trim(text, F.lit(" \t")).try_cast("double")
+    return F.when(
+        value.isNotNull() & text.rlike(NUMBER_REGEX) & (F.abs(value) <= F.lit(_LARGEST_DOUBLE)), value
+    )
 
 
 def parse_iso_date(text) -> Column:

@@ -44,27 +44,40 @@ def detection_cells(typed: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
     )
 
 
-# Validation checks in the order they are applied: (reason, raw field, failing condition).
 def _checks():
-    lat = parse_number("latitude")
-    lon = parse_number("longitude")
-    frp = parse_number("frp")
-    return [
-        ("bad_latitude", "latitude", lat.isNull() | (F.abs(lat) > 90)),
-        ("bad_longitude", "longitude", lon.isNull() | (F.abs(lon) > 180)),
-        ("bad_date", "acq_date", parse_iso_date("acq_date").isNull()),
-        ("bad_frp", "frp", F.col("frp").isNotNull() & (frp.isNull() | (frp < 0))),
-    ]
+    """Validation checks in the order they are applied: (reason, raw field, failing
+    condition on the parsed columns _lat, _lon, _day and _frp)."""
+    return (
+        ("bad_latitude", "latitude", F.col("_lat").isNull() | (F.abs(F.col("_lat")) > 90)),
+        ("bad_longitude", "longitude", F.col("_lon").isNull() | (F.abs(F.col("_lon")) > 180)),
+        ("bad_date", "acq_date", F.col("_day").isNull()),
+        ("bad_frp", "frp", F.col("frp").isNotNull() & (F.col("_frp").isNull() | (F.col("_frp") < 0))),
+    )
 
 
-def failed_check(fire_rows: DataFrame) -> DataFrame:
-    """Raw rows with ``reason`` (first failing check, null if none) and its ``raw_value``."""
+def _parsed(fire_rows: DataFrame) -> DataFrame:
+    """Raw rows plus each field parsed once."""
+    return fire_rows.select(
+        "*",
+        parse_number("latitude").alias("_lat"),
+        parse_number("longitude").alias("_lon"),
+        parse_iso_date("acq_date").alias("_day"),
+        parse_number("frp").alias("_frp"),
+    )
+
+
+def _with_reason(parsed: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     raw = F.lit(None).cast("string")
     for name, field, failing in reversed(_checks()):
         reason = F.when(failing, F.lit(name)).otherwise(reason)
         raw = F.when(failing, F.col(field)).otherwise(raw)
-    return fire_rows.withColumn("reason", reason).withColumn("raw_value", raw)
+    return parsed.withColumn("reason", reason).withColumn("raw_value", raw)
+
+
+def failed_check(fire_rows: DataFrame) -> DataFrame:
+    """Raw rows with ``reason`` (first failing check, null if none) and its ``raw_value``."""
+    return _with_reason(_parsed(fire_rows)).drop("_lat", "_lon", "_day", "_frp")
 
 
 def quarantine_rows(fire_rows: DataFrame) -> DataFrame:
@@ -76,10 +89,22 @@ def quarantine_rows(fire_rows: DataFrame) -> DataFrame:
 
 def validated_detections(fire_rows: DataFrame) -> DataFrame:
     """Typed rows of the raw lines that pass every validation check."""
-    passing = fire_rows
+    passing = F.lit(True)
     for _, _, failing in _checks():
-        passing = passing.where(~failing)
-    return typed_detections(passing)
+        passing = passing & ~failing
+    return (
+        _parsed(fire_rows)
+        .where(passing)
+        .select(
+            "object_key",
+            "line_no",
+            region_of_key("object_key").alias("region"),
+            F.col("_lat").alias("latitude"),
+            F.col("_lon").alias("longitude"),
+            F.col("_day").alias("acq_date"),
+            F.col("_frp").alias("frp"),
+        )
+    )
 
 
 def late_detections(typed: DataFrame, window_days: int = 5) -> DataFrame:

@@ -77,9 +77,17 @@ def detection_manifest(
 
 
 def _plain_decimal(column):
-    """Shortest decimal text that reads back as the same double, with at least one decimal."""
+    """Shortest decimal text that reads back as the same double, with at least one decimal.
+
+    Spark writes very small and very large doubles in scientific notation;
+    those are spelled out through an exact decimal and trimmed.
+    """
     text = column.cast("string")
-    return F.when(text.rlike(r"^-?[0-9]+$"), F.concat(text, F.lit(".0"))).otherwise(text)
+    spelled = F.regexp_replace(column.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+    plain = F.when(text.contains("E"), F.coalesce(spelled, text)).otherwise(text)
+    return F.when(plain.rlike(r"^-?[0-9]+\.?$"), F.concat(F.regexp_replace(plain, r"\.$", ""), F.lit(".0"))).otherwise(
+        plain
+    )
 
 
 def weather_manifest(

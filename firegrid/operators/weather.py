@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from firegrid.config import CELLS_PER_DEGREE, MEASURES, STUDY_END, STUDY_START, WEATHER_VARIABLES
 from firegrid.functions.grid import snap
 from firegrid.functions.parsing import parse_iso_date, region_of_key
+from firegrid.plans.broadcast import broadcast_if_small
 
 LIST_NAMES = ("time",) + tuple(source for source, _ in WEATHER_VARIABLES)
 
@@ -30,6 +31,19 @@ WEATHER_DAY_COLUMNS = (
 ) + MEASURES
 
 
+def zip_daily(docs: DataFrame) -> DataFrame:
+    """Align a document's six daily lists by position into one array of day structs.
+
+    Documents with a null ``daily`` or any null list are left out; a shorter
+    list gives null at the missing positions.
+    """
+    complete = F.col("daily").isNotNull()
+    for name in LIST_NAMES:
+        complete = complete & F.col(f"daily.{name}").isNotNull()
+    zipped = F.arrays_zip(*[F.col(f"daily.{name}").alias(name) for name in LIST_NAMES])
+    return docs.where(complete).select("object_key", "latitude", "longitude", zipped.alias("days"))
+
+
 def weather_days(docs: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """One row per document, point and day, with five measures and the point's cell.
 
@@ -37,12 +51,8 @@ def weather_days(docs: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> D
     documents among them).  Lists are aligned by position; a shorter list
     gives null at the missing positions.  Nothing is dropped as a duplicate.
     """
-    complete = F.col("daily").isNotNull()
-    for name in LIST_NAMES:
-        complete = complete & F.col(f"daily.{name}").isNotNull()
-    zipped = F.arrays_zip(*[F.col(f"daily.{name}").alias(name) for name in LIST_NAMES])
-    exploded = docs.where(complete).select(
-        "object_key", "latitude", "longitude", F.posexplode(zipped).alias("pos", "day")
+    exploded = zip_daily(docs).select(
+        "object_key", "latitude", "longitude", F.posexplode("days").alias("pos", "day")
     )
     return exploded.select(
         "object_key",
@@ -72,7 +82,7 @@ def select_weather(
     )
     return (
         days.where(F.col("date").between(F.lit(start), F.lit(end)))
-        .join(F.broadcast(point_cells), ["region", "grid_lat", "grid_lon"], "left_semi")
+        .join(broadcast_if_small(point_cells, 1_000_000), ["region", "grid_lat", "grid_lon"], "left_semi")
         .select("region", "latitude", "longitude", "date", *MEASURES)
     )
 
