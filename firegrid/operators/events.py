@@ -2,16 +2,19 @@
 
 Two cell-days of a region are linked when their cells differ by at most one
 cell in latitude and longitude and their days by at most one.  Each node has
-at most 26 neighbours, so edges come from an equi-join against 13 shifted
-copies of the nodes (a fixed fan-out, never all pairs of a region).
-
-Components are found with min-label propagation plus pointer jumping:
-every round, a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Labels are node ids, structs
-ordered by (date, grid_lat, grid_lon), so a component's final label is its first
-node.  Each round is a few joins and aggregates; the lineage is cut with
-``checkpoint()`` into the shared checkpoint folder so that long-lived fires
-(many rounds) keep a short plan and survive executor loss.
+at most 26 neighbours, so links come from equi-joins against shifted copies
+of the nodes (a fixed fan-out, never all pairs of a region).
+
+Components are found in two levels.  First, the lattice is cut into blocks
+of ``BLOCK_DAYS`` days by ``BLOCK_CELLS`` x ``BLOCK_CELLS`` cells; a block
+holds at most that many cell-days per region however large the data, and a
+small union-find labels the components inside each block
+(``mapInPandas`` over tasks that each hold whole blocks).  Second, block-local components
+that touch across a block border are merged on Spark with min-label
+propagation plus pointer jumping, over this much smaller graph.  Labels are
+node ids, structs ordered by (date, grid_lat, grid_lon), so a component's
+final label is its first node.  Each round's labels are stored
+as a table in the shared checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -23,43 +26,160 @@ from pyspark.sql import functions as F
 
 from firegrid.config import CELLS_PER_DEGREE
 from firegrid.operators.activity import complete_keys
-from firegrid.session import ensure_checkpoint_dir
+from firegrid.session import store
 
 log = logging.getLogger(__name__)
 
+BLOCK_DAYS = 16
+BLOCK_CELLS = 16
+
+# Offsets to the 13 neighbours that come "after" a node; the other 13 are their mirror.
+FORWARD = tuple(
+    (dd, dl, dn)
+    for dd in (-1, 0, 1)
+    for dl in (-1, 0, 1)
+    for dn in (-1, 0, 1)
+    if (dd, dl, dn) > (0, 0, 0)
+)
+
+_LABEL_SCHEMA = "region string, day int, lat_i double, lon_i double, l_day int, l_lat double, l_lon double"
+
 
 def _nodes(activity: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Nodes with integer-valued (double) day and cell indices and an ordered id."""
+    """Nodes with a day number, integer-valued cell indices, an ordered id and a block."""
     n = float(cells_per_degree)
-    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")).cast("double")
+    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
     lat_i = F.round(F.col("grid_lat") * F.lit(n), 0)
     lon_i = F.round(F.col("grid_lon") * F.lit(n), 0)
     return (
         complete_keys(activity)
         .select("*", day.alias("day"), lat_i.alias("lat_i"), lon_i.alias("lon_i"))
         .withColumn("node", F.struct("day", "lat_i", "lon_i"))
+        .withColumn("b_day", F.floor(F.col("day") / BLOCK_DAYS))
+        .withColumn("b_lat", F.floor(F.col("lat_i") / BLOCK_CELLS))
+        .withColumn("b_lon", F.floor(F.col("lon_i") / BLOCK_CELLS))
+    )
+
+
+def _union_find(rows):
+    """Label nodes with the smallest node of their component among ``rows``.
+
+    ``rows`` holds whole blocks (possibly several); links are looked up among
+    these rows only, so each label is the first node of a part of a true
+    component.  Parts that touch across rows of other tasks are merged later.
+    """
+    import pandas as pd
+
+    keys = list(zip(rows["region"].tolist(), rows["day"].tolist(), rows["lat_i"].tolist(), rows["lon_i"].tolist()))
+    index = {key: i for i, key in enumerate(keys)}
+    parent = list(range(len(keys)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i, (region, d, a, o) in enumerate(keys):
+        for dd, da, do in FORWARD:
+            j = index.get((region, d + dd, a + da, o + do))
+            if j is None:
+                continue
+            ri, rj = find(i), find(j)
+            if ri != rj:
+                # The smaller node stays the root, so a root is its part's first node.
+                if keys[ri] < keys[rj]:
+                    parent[rj] = ri
+                else:
+                    parent[ri] = rj
+    roots = [keys[find(i)] for i in range(len(keys))]
+    return pd.DataFrame(
+        {
+            "region": rows["region"].values,
+            "day": rows["day"].values,
+            "lat_i": rows["lat_i"].values,
+            "lon_i": rows["lon_i"].values,
+            "l_day": [r[1] for r in roots],
+            "l_lat": [r[2] for r in roots],
+            "l_lon": [r[3] for r in roots],
+        }
     )
 
 
-def _edges(nodes: DataFrame) -> DataFrame:
-    """Undirected edges between neighbouring nodes, both directions."""
-    forward = [
-        (dd, dl, dn)
-        for dd in (-1, 0, 1)
-        for dl in (-1, 0, 1)
-        for dn in (-1, 0, 1)
-        if (dd, dl, dn) > (0, 0, 0)
-    ]
-    shifts = F.array(*[F.struct(F.lit(a).alias("dd"), F.lit(b).alias("dl"), F.lit(c).alias("dn")) for a, b, c in forward])
-    asks = nodes.select("region", "node", "day", "lat_i", "lon_i", F.explode(shifts).alias("s")).select(
+_BLOCK_KEY = ["region", "b_day", "b_lat", "b_lon"]
+
+
+def _label_partition(batches):
+    """Union-find over a partition sorted by block, one batch at a time.
+
+    The last block of a batch may continue in the next one, so it is carried
+    over; a block is bounded in size, so memory stays bounded too.
+    """
+    import pandas as pd
+
+    carried = None
+    for batch in batches:
+        if carried is not None:
+            batch = pd.concat([carried, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = batch.iloc[-1]
+        in_last_block = (batch[_BLOCK_KEY] == last[_BLOCK_KEY]).all(axis=1)
+        carried = batch[in_last_block]
+        finished = batch[~in_last_block]
+        if len(finished):
+            yield _union_find(finished)
+    if carried is not None and len(carried):
+        yield _union_find(carried)
+
+
+def block_labels(nodes: DataFrame) -> DataFrame:
+    """(region, node, local) with local = first node of the node's part within its block.
+
+    Nodes are spread over tasks by block and sorted by block inside each
+    task, so a task sees whole blocks; a hot region or cell cannot land in
+    one task, because a block is bounded in size.
+    """
+    labelled = (
+        nodes.select("region", "day", "lat_i", "lon_i", *_BLOCK_KEY[1:])
+        .repartition(*_BLOCK_KEY)
+        .sortWithinPartitions(*_BLOCK_KEY)
+        .mapInPandas(_label_partition, _LABEL_SCHEMA)
+    )
+    return labelled.select(
         "region",
-        F.col("node").alias("src"),
-        (F.col("day") + F.col("s.dd")).alias("day"),
-        (F.col("lat_i") + F.col("s.dl")).alias("lat_i"),
-        (F.col("lon_i") + F.col("s.dn")).alias("lon_i"),
+        F.struct("day", "lat_i", "lon_i").alias("node"),
+        F.struct(F.col("l_day").alias("day"), F.col("l_lat").alias("lat_i"), F.col("l_lon").alias("lon_i")).alias("local"),
     )
-    targets = nodes.select("region", F.col("node").alias("dst"), "day", "lat_i", "lon_i")
-    one_way = asks.join(targets, ["region", "day", "lat_i", "lon_i"]).select("region", "src", "dst")
+
+
+def _border_links(nodes: DataFrame, local: DataFrame) -> DataFrame:
+    """Links between block-local components whose nodes touch across a block border."""
+    shifts = F.array(*[F.struct(F.lit(a).alias("dd"), F.lit(b).alias("dl"), F.lit(c).alias("dn")) for a, b, c in FORWARD])
+    asks = (
+        nodes.select("region", "node", "day", "lat_i", "lon_i", "b_day", "b_lat", "b_lon", F.explode(shifts).alias("s"))
+        .select(
+            "region",
+            "node",
+            "b_day",
+            "b_lat",
+            "b_lon",
+            (F.col("day") + F.col("s.dd")).alias("day"),
+            (F.col("lat_i") + F.col("s.dl")).alias("lat_i"),
+            (F.col("lon_i") + F.col("s.dn")).alias("lon_i"),
+        )
+        .where(
+            (F.floor(F.col("day") / BLOCK_DAYS) != F.col("b_day"))
+            | (F.floor(F.col("lat_i") / BLOCK_CELLS) != F.col("b_lat"))
+            | (F.floor(F.col("lon_i") / BLOCK_CELLS) != F.col("b_lon"))
+        )
+        .select("region", F.col("node").alias("src_node"), F.struct("day", "lat_i", "lon_i").alias("dst_node"))
+    )
+    src_local = local.select("region", F.col("node").alias("src_node"), F.col("local").alias("src"))
+    dst_local = local.select("region", F.col("node").alias("dst_node"), F.col("local").alias("dst"))
+    one_way = asks.join(dst_local, ["region", "dst_node"]).join(src_local, ["region", "src_node"]).select(
+        "region", "src", "dst"
+    ).where(F.col("src") != F.col("dst")).distinct()
     return one_way.unionByName(one_way.select("region", F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
@@ -70,9 +190,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
     neighbours, then jumps to its label's label.  Whether anything changed
     is computed in the same pass and read back from the checkpoint.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = nodes.select("region", "node", F.col("node").alias("label")).checkpoint()
+    edges = store(edges, "event-links")
+    labels = store(nodes.select("region", "node", F.col("node").alias("label")), "event-labels")
     for round_number in range(1, max_rounds + 1):
         offered = edges.join(labels.select("region", F.col("node").alias("src"), "label"), ["region", "src"]).select(
             "region", F.col("dst").alias("node"), "label", F.lit(None).alias("previous")
@@ -96,8 +215,8 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
                 "previous",
             )
             .withColumn("changed", F.col("label") != F.col("previous"))
-            .checkpoint()
         )
+        jumped = store(jumped, "event-labels")
         labels = jumped.select("region", "node", "label")
         if jumped.where("changed").limit(1).count() == 0:
             log.info("fire events: components settled after %d rounds", round_number)
@@ -107,9 +226,14 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
 
 def fire_event_clusters(activity: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Each active cell-day with the first node (date, lat, lon) of its fire event."""
-    ensure_checkpoint_dir(activity.sparkSession)
-    nodes = _nodes(activity, cells_per_degree).checkpoint()
-    labels = connected_labels(nodes, _edges(nodes))
+    nodes = store(_nodes(activity, cells_per_degree), "event-nodes")
+    local = store(block_labels(nodes), "event-parts")
+    links = _border_links(nodes, local)
+    merged_nodes = links.select("region", F.col("src").alias("node")).distinct()
+    merged = connected_labels(merged_nodes, links).select("region", F.col("node").alias("local"), F.col("label").alias("merged"))
+    labels = local.join(merged, ["region", "local"], "left").select(
+        "region", "node", F.coalesce("merged", "local").alias("label")
+    )
     named = nodes.select("region", "node", "grid_lat", "grid_lon", "date")
     heads = named.select(
         "region",

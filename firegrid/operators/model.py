@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firegrid.config import FEATURES, LABEL
 from firegrid.functions.parsing import nan_to_null
-from firegrid.session import ensure_checkpoint_dir
+from firegrid.session import store
 
 
 def model_features(facts: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
@@ -102,9 +102,8 @@ def forest_importances_by_region(facts: DataFrame, parallel_fits: int = 4, **par
     from concurrent.futures import ThreadPoolExecutor
 
     spark = facts.sparkSession
-    ensure_checkpoint_dir(spark)
     # Stored once, so the per-region fits do not rebuild the facts each time.
-    labelled = facts.where(nan_to_null(LABEL).isNotNull()).checkpoint()
+    labelled = store(facts.where(nan_to_null(LABEL).isNotNull()), "labelled-facts")
     regions = [row["region"] for row in labelled.select("region").distinct().orderBy("region").collect()]
 
     def fit_region(region):

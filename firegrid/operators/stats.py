@@ -17,7 +17,7 @@ from firegrid.config import CORRELATION_COLUMNS, MEASURES
 from firegrid.functions.parsing import nan_to_null
 from firegrid.operators.quantiles import approx_quantiles, exact_quantiles
 from firegrid.plans.broadcast import broadcast_if_small
-from firegrid.session import ensure_checkpoint_dir
+from firegrid.session import store
 
 BOX_PROBS = (0.25, 0.5, 0.75)
 BOX_NAMES = ("q1", "median", "q3")
@@ -93,8 +93,7 @@ def correlation_matrix(
 
 def _frp_values(facts: DataFrame, by: str) -> DataFrame:
     """Non-missing total FRP per group, stored once: quantiles and whiskers read it several times."""
-    ensure_checkpoint_dir(facts.sparkSession)
-    return facts.select(by, nan_to_null("total_frp").alias("value")).where(F.col("value").isNotNull()).checkpoint()
+    return store(facts.select(by, nan_to_null("total_frp").alias("value")).where(F.col("value").isNotNull()), "frp-values")
 
 
 def _whiskers(values: DataFrame, quartiles: DataFrame, by: str, whis: float, max_groups: int) -> DataFrame:
@@ -141,8 +140,7 @@ def approx_box_stats(
 
 def box_outliers(facts: DataFrame, by: str = "region", whis: float = 1.5, max_groups: int = 100_000) -> DataFrame:
     """Fact rows whose total FRP lies strictly outside its group's fences, with the side."""
-    ensure_checkpoint_dir(facts.sparkSession)
-    facts = facts.checkpoint()
+    facts = store(facts, "facts")
     values = _frp_values(facts, by)
     quartiles = exact_quantiles(values, [by], "value", BOX_PROBS, BOX_NAMES, max_groups=max_groups)
     fences = quartiles.select(

@@ -67,3 +67,14 @@ def is_local_uri(uri: str) -> bool:
 def makedirs_if_local(uri: str) -> None:
     if is_local_uri(uri):
         os.makedirs(local_path(uri), exist_ok=True)
+
+
+def store(df, purpose: str):
+    """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` (the stored copy survives
+    executor loss), with a columnar, vectorised write and read.
+    """
+    path = run_dir(df.sparkSession, f"stored/{purpose}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -72,3 +72,15 @@ def test_streaks_split_on_missing_days(spark):
     rows = [("a", 1.0, 1.0, d + dt.timedelta(days=k), 2, None) for k in (0, 1, 2, 4, 5, 9)]
     got = sorted((r["start_date"], r["days"], r["detections"]) for r in fire_day_streaks(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(d, 3, 6), (d + dt.timedelta(days=4), 2, 4), (d + dt.timedelta(days=9), 1, 2)]
+
+
+def test_clusters_with_tiny_blocks_merge_across_many_borders(spark, monkeypatch):
+    import firegrid.operators.events as events
+
+    monkeypatch.setattr(events, "BLOCK_DAYS", 2)
+    monkeypatch.setattr(events, "BLOCK_CELLS", 2)
+    activity, nodes = _activity(spark, seed=21, n=250)
+    expected = _brute_force(nodes)
+    got = {(r[0], r[1], r[2], r[3]): (r[4], r[5], r[6]) for r in events.fire_event_clusters(activity).collect()}
+    for node, head in expected.items():
+        assert got[node] == (head[3], head[1], head[2])
