@@ -15,6 +15,7 @@ from firegrid.config import CELLS_PER_DEGREE, STUDY_END, STUDY_START
 from firegrid.functions.grid import snap
 from firegrid.functions.parsing import parse_iso_date, parse_number, region_of_key, window_start_of_key
 from firegrid.operators.regions import boxes_containing
+from firegrid.plans.broadcast import broadcast_if_small
 
 TYPED_COLUMNS = ("object_key", "line_no", "region", "latitude", "longitude", "acq_date", "frp")
 
@@ -157,6 +158,9 @@ def out_of_box_detections(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     inside_own = F.col("latitude").between(F.col("own_min_lat"), F.col("own_max_lat")) & F.col(
         "longitude"
     ).between(F.col("own_min_lon"), F.col("own_max_lon"))
+    # The catalog is configuration-sized; broadcasting it keeps a hot region
+    # from being shuffled into one task.
+    own = broadcast_if_small(own, 1_000_000)
     outside = (
         points.join(own, points["region"] == own["own_region"], "left")
         .where(F.col("own_region").isNull() | ~inside_own)
