@@ -265,3 +265,27 @@ def fire_event_summary(activity: DataFrame, cells_per_degree: int = CELLS_PER_DE
             F.sum("total_frp").alias("total_frp"),
         )
     )
+
+
+def event_weather_summary(clusters: DataFrame, facts: DataFrame) -> DataFrame:
+    """Weather under each fire event: its cell-days that have weather and their mean measures.
+
+    ``clusters`` is the output of ``fire_event_clusters``; ``facts`` the fact
+    table.  Every event appears; ``weather_rows`` counts its fact rows (a
+    cell-day with weather from two documents counts twice) and the means are
+    over non-null values of those rows, null when the event has none.
+    """
+    from firegrid.config import MEASURES
+    from firegrid.functions.parsing import nan_to_null
+
+    keys = ["region", "grid_lat", "grid_lon", "date"]
+    weather = facts.select(*keys, *MEASURES, F.lit(1).alias("has_weather"))
+    return (
+        clusters.join(weather, keys, "left")
+        .groupBy("region", "event_date", "event_lat", "event_lon")
+        .agg(
+            F.countDistinct(F.struct(*keys[1:])).alias("cell_days"),
+            F.count("has_weather").alias("weather_rows"),
+            *[F.avg(nan_to_null(m)).alias(f"mean_{m}") for m in MEASURES],
+        )
+    )

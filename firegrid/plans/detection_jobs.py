@@ -134,3 +134,15 @@ def fire_event_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size, duration and power of each fire event."""
     return event_ops.fire_event_summary(_activity(spark, root))
 
+
+
+def event_weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean weather under each fire event, over its cell-days that have weather."""
+    from firegrid.operators.facts import join_cell_day
+    from firegrid.operators.weather import weather_days
+    from firegrid.session import store
+    from firegrid.sources.tables import read_weather_docs
+
+    activity = store(_activity(spark, root), "event-activity")
+    facts = join_cell_day(activity, weather_days(read_weather_docs(spark, root)))
+    return event_ops.event_weather_summary(event_ops.fire_event_clusters(activity), facts)

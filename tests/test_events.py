@@ -84,3 +84,29 @@ def test_clusters_with_tiny_blocks_merge_across_many_borders(spark, monkeypatch)
     got = {(r[0], r[1], r[2], r[3]): (r[4], r[5], r[6]) for r in events.fire_event_clusters(activity).collect()}
     for node, head in expected.items():
         assert got[node] == (head[3], head[1], head[2])
+
+
+def test_event_weather_summary_averages_the_weather_rows_of_each_event(spark):
+    from firegrid.operators.events import event_weather_summary
+
+    d = dt.date(2021, 7, 1)
+    activity = spark.createDataFrame(
+        [("a", 1.0, 1.0, d, 3, 9.0), ("a", 1.25, 1.0, d + dt.timedelta(days=1), 1, 2.0), ("a", 5.0, 5.0, d, 2, 1.0)], SCHEMA
+    )
+    facts_schema = ("grid_lat double, grid_lon double, date date, detection_count bigint, total_frp double, "
+                    "temp_max double, temp_min double, precipitation double, wind_max double, humidity double, region string")
+    facts = spark.createDataFrame(
+        [
+            (1.0, 1.0, d, 3, 9.0, 30.0, 10.0, 0.0, 20.0, None, "a"),
+            (1.0, 1.0, d, 3, 9.0, 34.0, 12.0, 2.0, 10.0, 15.0, "a"),
+        ],
+        facts_schema,
+    )
+    from firegrid.operators.events import fire_event_clusters
+
+    rows = {(r["event_lat"], r["event_lon"]): r for r in event_weather_summary(fire_event_clusters(activity), facts).collect()}
+    first = rows[(1.0, 1.0)]
+    assert (first["cell_days"], first["weather_rows"]) == (2, 2)
+    assert (first["mean_temp_max"], first["mean_humidity"]) == (32.0, 15.0)
+    lone = rows[(5.0, 5.0)]
+    assert (lone["cell_days"], lone["weather_rows"], lone["mean_temp_max"]) == (1, 0, None)
