@@ -7,13 +7,11 @@ Each job takes the Spark session and the folder holding the stored tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firegrid.operators import facts as fact_ops
 from firegrid.operators.activity import cell_day_activity
 from firegrid.operators.detections import detection_cells, typed_detections
 from firegrid.operators.nearest import nearest_point_facts as nearest_point_match
-from firegrid.operators.regions import region_catalog
 from firegrid.operators.stats import region_counts
 from firegrid.operators.temporal import antecedent_precipitation as antecedent_rain
 from firegrid.operators.temporal import days_since_rain as dry_spell
@@ -69,10 +67,6 @@ def days_since_rain(spark: SparkSession, root: str) -> DataFrame:
     return dry_spell(facts_of(spark, root), weather_days_of(spark, root))
 
 
-def regions_of(spark: SparkSession, root: str) -> DataFrame:
-    return region_catalog(read_regions(spark, root))
-
-
 def fire_vs_all_days_weather(spark: SparkSession, root: str) -> DataFrame:
     """Mean weather on fire cell-days against all days at the same cells."""
     from firegrid.operators.stats import fire_vs_all_days_weather as compare

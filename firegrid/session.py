@@ -8,7 +8,6 @@ a laptop) gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,29 +45,6 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/firegrid/{purpose}/{uuid.uuid4().hex}"
 
 
-def stable_dir(spark: SparkSession, purpose: str) -> str:
-    """A fixed folder under the shared folder, reused by reruns of a job."""
-    return f"{shared_dir(spark)}/firegrid/{purpose}"
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be used by Python code."""
-    if uri.startswith("file://"):
-        return uri[len("file://") :]
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
-def makedirs_if_local(uri: str) -> None:
-    if is_local_uri(uri):
-        os.makedirs(local_path(uri), exist_ok=True)
-
-
 def store(df, purpose: str):
     """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
 

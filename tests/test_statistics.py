@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from firegrid.operators.quantiles import approx_quantiles, exact_quantiles
 from firegrid.operators.stats import box_outliers, box_stats, correlation_matrix, frp_log_histogram
