@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firegrid.config import FEATURES, LABEL
@@ -81,10 +81,10 @@ def feature_importances(model, features: Sequence[str] = FEATURES, spark=None) -
     total = sum(importances)
     if total > 0:
         importances = [v / total for v in importances]
-    rows = [(name, float(value)) for name, value in zip(features, importances)]
-    table = spark.createDataFrame(rows, "feature string, importance double")
-    ranked = Window.orderBy(F.desc("importance"), "feature")
-    return table.withColumn("rank", F.row_number().over(ranked).cast("int"))
+    # One value per feature: ranked here, ties by name.
+    ordered = sorted(zip(features, importances), key=lambda fv: (-fv[1], fv[0]))
+    rows = [(name, float(value), rank) for rank, (name, value) in enumerate(ordered, start=1)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
 def forest_feature_importances(facts: DataFrame, **params) -> DataFrame:
