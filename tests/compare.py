@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -24,43 +23,51 @@ def duckdb_rows(root: str, sql: str):
     return columns, cursor.fetchall()
 
 
-def _norm(value, digits: int):
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        if value == 0:
-            return 0.0
-        return float(f"{value:.{digits}g}")
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if hasattr(value, "__float__") and not isinstance(value, int):
-        return _norm(float(value), digits)
+def _plain(value):
+    """Timestamps as naive UTC, decimals as floats; everything else as is."""
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if value is not None and not isinstance(value, (bool, int, float, str, dt.date)) and hasattr(value, "__float__"):
+        return float(value)
     return value
 
 
-def normalized(rows, digits: int = 9):
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _sort_key(row):
+    key = []
+    for v in row:
+        if v is None:
+            key.append((0, ""))
+        elif isinstance(v, float):
+            key.append((1, "nan") if math.isnan(v) else (2, round(v, 6)))
+        else:
+            key.append((3, v))
+    return key
+
+
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is b
+    if isinstance(a, float) or isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, root: str, sql: str, digits: int = 9):
-    """The Spark result and the SQL result hold the same multiset of rows and columns."""
+def assert_same_rows(df, root: str, sql: str, rel: float = 1e-9):
+    """The Spark result and the SQL result hold the same rows (as multisets) and columns.
+
+    Floats are compared with a relative tolerance, since sums taken in a
+    different order differ in the last bits.
+    """
     columns, expected = duckdb_rows(root, sql)
     assert list(df.columns) == columns, f"columns differ: {df.columns} vs {columns}"
-    got = normalized(spark_rows(df), digits)
-    want = normalized(expected, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
-    )
+    got = sorted((tuple(_plain(v) for v in r) for r in spark_rows(df)), key=_sort_key)
+    want = sorted((tuple(_plain(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert all(_close(a, b, rel) for a, b in zip(g, w)), f"row {g} differs from {w}"
