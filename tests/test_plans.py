@@ -30,3 +30,32 @@ def test_box_join_and_nearest_point_join_are_equi_joins(spark, small):
 def test_top_cell_days_limits_each_region_before_the_shuffle(spark, small):
     plan = _plan(top_fire_cell_days(spark, small))
     assert "WindowGroupLimit" in plan
+
+
+def _lazy_jobs():
+    """Every study-folder job that only plans (runs that write or fit are left out)."""
+    import inspect
+
+    from firegrid.plans import analysis_jobs, detection_jobs, fact_jobs, ingest_jobs, weather_jobs
+
+    acting = {
+        "landed_payloads", "detection_ingest_run", "weather_ingest_run", "land_chosen",
+        "forest_feature_importances", "forest_importances_by_region",
+        "fire_event_clusters", "fire_event_summary", "event_weather_summary",
+    }
+    jobs = []
+    for module in (analysis_jobs, detection_jobs, fact_jobs, ingest_jobs, weather_jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") and name not in acting:
+                if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
+                    jobs.append((name, fn))
+    return jobs
+
+
+def test_no_job_plans_a_cartesian_product_or_nested_loop_join(spark, small):
+    offenders = []
+    for name, job in _lazy_jobs():
+        plan = _plan(job(spark, small))
+        if "CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan:
+            offenders.append(name)
+    assert offenders == []
