@@ -3,7 +3,9 @@
 The stored ``fetch_responses`` table is the log of the latest download run:
 every HTTP attempt with its status and body.  The run jobs read it as the
 server's answers, decide which body each key ends up with, store those
-bodies under a landing root, and report per request.
+bodies under a landing root, and report per request.  ``download_detections``
+is the live counterpart: it lists the store, fetches pending windows through
+a transport and lands the good bodies.
 """
 
 from __future__ import annotations
@@ -65,13 +67,13 @@ def landing_coverage_by_region(spark: SparkSession, root: str) -> DataFrame:
     return ingest_ops.landing_coverage(read_object_listing(spark, root), read_regions(spark, root))
 
 
-def land_chosen(spark: SparkSession, chosen: DataFrame, landing_root: str) -> DataFrame:
+def land_chosen(spark: SparkSession, chosen: DataFrame, landing_root: str, report_path: str | None = None) -> DataFrame:
     """Store the chosen bodies once and return the write report as a saved table.
 
-    The report is written to the landing run's folder so that evaluating the
-    result again reads the report instead of writing the objects again.
+    The report is saved (by default in the landing root) so that evaluating
+    the result again reads the report instead of writing the objects again.
     """
-    report_path = f"{landing_root.rstrip('/')}/_landing_report"
+    report_path = report_path or f"{landing_root.rstrip('/')}/_landing_report"
     land_payloads(chosen, landing_root).write.mode("errorifexists").parquet(report_path)
     return spark.read.parquet(report_path)
 
@@ -126,3 +128,37 @@ def weather_ingest_run(spark: SparkSession, root: str, landing_root: str | None
         "landed_request_id",
         "error_excerpt",
     )
+
+
+def download_detections(
+    spark: SparkSession,
+    regions: DataFrame,
+    landing_root: str,
+    transport,
+    parallelism: int = 8,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Live incremental detection download into ``landing_root``.
+
+    Lists what is stored once, fetches only pending windows (at most
+    ``parallelism`` requests at a time, through ``transport``), stores each
+    good body at its key and leaves failures unstored, so a rerun fetches
+    only the windows still missing.  Returns one row per fetched window with
+    its status and whether it was stored.
+    """
+    from firegrid.config import STUDY_END, STUDY_START
+    from firegrid.sources.http import fetch_payloads
+    from firegrid.sources.raw_files import list_stored_objects
+
+    manifest = ingest_ops.detection_manifest(regions, start or STUDY_START, end or STUDY_END)
+    pending = ingest_ops.pending_requests(manifest, list_stored_objects(spark, landing_root, "detections"))
+    run = run_dir(spark, "detection-downloads")
+    # Each request is made once: the responses are saved before anything reads them twice.
+    fetch_payloads(pending, transport, parallelism).write.mode("errorifexists").parquet(f"{run}/responses")
+    responses = spark.read.parquet(f"{run}/responses")
+    good = ingest_ops.flag_error_payloads(responses).where((F.col("status") == 200) & ~F.col("is_error"))
+    report = land_chosen(spark, good.select("object_key", "body"), landing_root, f"{run}/landing_report")
+    return responses.join(report.select("object_key", "written"), "object_key", "left").select(
+        "region", "object_key", "status", F.coalesce("written", F.lit(False)).alias("stored")
+    )

@@ -107,3 +107,36 @@ def test_latest_good_attempt_wins_and_failures_stay_pending(spark):
     assert summary["d"]["last_status"] is None and not summary["d"]["landed"]
     chosen = {r["object_key"]: r["body"] for r in choose_landed(attempts).collect()}
     assert chosen == {"a": "second"}
+
+
+class FlakyTransport:
+    """A made-up server that fails some windows on the first run only."""
+
+    def __init__(self, failing):
+        self.failing = set(failing)
+
+    def __call__(self, url):
+        day = url[-10:]
+        if day in self.failing:
+            return 503, "service unavailable"
+        return 200, f"latitude,longitude,acq_date,frp\n1.0,2.0,{day},3.0\n"
+
+
+def test_download_run_fetches_only_missing_windows_on_rerun(spark, tmp_path):
+    from firegrid.plans.ingest_jobs import download_detections
+
+    root = str(tmp_path / "store")
+    regions = _regions(spark).limit(1)
+    start, end = dt.date(2020, 1, 1), dt.date(2020, 1, 16)
+    first = download_detections(spark, regions, root, FlakyTransport({"2020-01-06", "2020-01-16"}), 2, start, end)
+    got = {r["object_key"]: (r["status"], r["stored"]) for r in first.collect()}
+    assert len(got) == 4
+    assert sum(stored for _, stored in got.values()) == 2
+    second = download_detections(spark, regions, root, FlakyTransport(set()), 2, start, end)
+    assert sorted(r["object_key"] for r in second.collect()) == [
+        "detections/california/2020-01-06.csv",
+        "detections/california/2020-01-16.csv",
+    ]
+    assert all(r["stored"] for r in second.collect())
+    third = download_detections(spark, regions, root, FlakyTransport(set()), 2, start, end)
+    assert third.count() == 0
