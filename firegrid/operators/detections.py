@@ -45,7 +45,7 @@ def detection_cells(typed: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
     )
 
 
-def _checks():
+def _validation_checks():
     """Validation checks in the order they are applied: (reason, raw field, failing
     condition on the parsed columns _lat, _lon, _day and _frp)."""
     return (
@@ -70,7 +70,7 @@ def _parsed(fire_rows: DataFrame) -> DataFrame:
 def _with_reason(parsed: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     raw = F.lit(None).cast("string")
-    for name, field, failing in reversed(_checks()):
+    for name, field, failing in reversed(_validation_checks()):
         reason = F.when(failing, F.lit(name)).otherwise(reason)
         raw = F.when(failing, F.col(field)).otherwise(raw)
     return parsed.withColumn("reason", reason).withColumn("raw_value", raw)
@@ -91,7 +91,7 @@ def quarantine_rows(fire_rows: DataFrame) -> DataFrame:
 def validated_detections(fire_rows: DataFrame) -> DataFrame:
     """Typed rows of the raw lines that pass every validation check."""
     passing = F.lit(True)
-    for _, _, failing in _checks():
+    for _, _, failing in _validation_checks():
         passing = passing & ~failing
     return (
         _parsed(fire_rows)
