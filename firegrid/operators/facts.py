@@ -33,10 +33,26 @@ def project_facts(joined: DataFrame) -> DataFrame:
     return joined.select(*FACT_COLUMNS)
 
 
+def only_weather_cells(cells: DataFrame, days: DataFrame, max_cells: int = 1_000_000) -> DataFrame:
+    """Detections in grid cells that have weather at all, when that cell set is small.
+
+    Most detections fall in cells without weather; dropping them before the
+    cell-day aggregate removes them from its shuffle.  The cell set (one row
+    per weather point's cell) is broadcast after a size check; beyond
+    ``max_cells`` the detections are left as they are and the join decides.
+    """
+    weather_cells = days.select("region", "grid_lat", "grid_lon").distinct()
+    # Counting re-reads only the weather side, which is small next to the detections.
+    if weather_cells.limit(max_cells + 1).count() > max_cells:
+        return cells
+    return cells.join(F.broadcast(weather_cells), ["region", "grid_lat", "grid_lon"], "left_semi")
+
+
 def build_facts(fire_rows: DataFrame, weather_docs: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Raw detection lines and weather documents to facts, all regions in one plan."""
-    activity = cell_day_activity(detection_cells(typed_detections(fire_rows), cells_per_degree))
-    return join_cell_day(activity, weather_days(weather_docs, cells_per_degree))
+    days = weather_days(weather_docs, cells_per_degree)
+    cells = only_weather_cells(detection_cells(typed_detections(fire_rows), cells_per_degree), days)
+    return join_cell_day(cell_day_activity(cells), days)
 
 
 def union_regions(frames) -> DataFrame:
@@ -58,8 +74,8 @@ def facts_without_repeats(
     non-null values.  The result has one row per cell-day.
     """
     unique_lines = fire_rows.dropDuplicates(["object_key", "line_no"])
-    activity = cell_day_activity(detection_cells(typed_detections(unique_lines), cells_per_degree))
     weather = combined_weather_days(weather_days(weather_docs, cells_per_degree))
+    activity = cell_day_activity(detection_cells(typed_detections(unique_lines), cells_per_degree))
     return join_cell_day(activity, weather)
 
 

@@ -14,7 +14,10 @@ def test_facts_plan_scans_each_input_once_with_pruned_columns(spark, small):
     plan = _plan(build_cell_day_facts(spark, small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("fire_rows.parquet") == 1 and plan.count("weather_docs.parquet") == 1
+    # Detections are read once; the small weather side twice (cell set for the
+    # pre-filter, days for the join).
+    assert plan.count("fire_rows.parquet") == 1 and plan.count("weather_docs.parquet") == 2
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     scan = [line for line in plan.splitlines() if "fire_rows.parquet" in line][0]
     for unused in ("bright_ti4", "satellite", "confidence", "daynight"):
         assert unused not in scan
