@@ -92,7 +92,7 @@ def forest_feature_importances(facts: DataFrame, **params) -> DataFrame:
     return feature_importances(fit_forest(facts, **params), spark=facts.sparkSession)
 
 
-def forest_importances_by_region(facts: DataFrame, parallel_fits: int = 4, **params) -> DataFrame:
+def forest_importances_by_region(facts: DataFrame, parallel_fits: int = 8, **params) -> DataFrame:
     """One forest per region, each trained on that region's facts.
 
     The region list is configuration-sized.  Each fit is a distributed MLlib
