@@ -55,4 +55,9 @@ def main(argv=None) -> int:
 
 
 if __name__ == "__main__":
+    if not __package__:
+        # Run as a file (spark-submit firegrid/cli.py): make the package importable.
+        import os
+
+        sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     sys.exit(main())
