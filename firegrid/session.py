@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders of tables that this process stored, by their random last part.
+_stored: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,7 +48,7 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/firegrid/{purpose}/{uuid.uuid4().hex}"
 
 
-def store(df, purpose: str):
+def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` (the stored copy survives
@@ -53,4 +56,14 @@ def store(df, purpose: str):
     """
     path = run_dir(df.sparkSession, f"stored/{purpose}")
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _stored[path.rsplit("/", 1)[-1]] = path
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``store`` made in this process, once nothing reads them any more."""
+    for df in tables:
+        for name in {file.rsplit("/", 2)[-2] for file in df.inputFiles()}:
+            if path := _stored.pop(name, None):
+                target = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
