@@ -11,6 +11,9 @@ is shuffled.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +21,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from firegrid.llm.sentencepiece_codec import read_model
 from firegrid.llm.worker import WordCache, remembered
@@ -116,10 +118,41 @@ class Packer:
         return placed
 
 
+def _quick_encoder(spec: dict):
+    """The same byte-pair vocabulary on tiktoken, which encodes single words several times faster.
+
+    It merges by id, so None is returned unless ids follow the order of merges
+    and the text is split in the usual way.  The function returns nothing for a
+    word that holds a special string, which is the tokenizer's own to find.
+    """
+    import tiktoken
+
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    vocab, special = model["vocab"], [t["content"] for t in spec.get("added_tokens", [])]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    order = np.array([vocab[a + b] for a, b in pairs])
+    usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+    if spec.get("normalizer") or not usual or (np.diff(order) <= 0).any():
+        return None
+    # Printable bytes stand for themselves, the others for the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(map(value.__getitem__, token)): i for token, i in vocab.items() if token not in special}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    core = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    marks = {s[0] for s in special if s}
+
+    def quick(word: str) -> bytes | None:
+        if any(m in word for m in marks) and any(s in word for s in special):
+            return None
+        return array("I", core.encode_ordinary(word)).tobytes()
+
+    return quick
+
+
 def _byte_pairs(data: bytes):
     """Function from texts to their ids as little-endian 32-bit numbers, kept by the worker."""
-    import re
-
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(data.decode())
@@ -128,7 +161,8 @@ def _byte_pairs(data: bytes):
     def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    cache = WordCache(encode)
+    quick = _quick_encoder(json.loads(data))
+    cache = WordCache(encode if quick is None else lambda words: [quick(w) or encode([w])[0] for w in words])
     # A space belongs to the word after it, and a line break stands alone, if no other white space is near.
     probe = "One two, three.\nFour"
     by_word = b"".join(encode(["One", " two,", " three.", "\n", "Four"])) == encode([probe])[0]
@@ -142,16 +176,23 @@ def _byte_pairs(data: bytes):
     def lookup(texts: list[str | None]) -> list[bytes]:
         parts = [words(t or "") for t in texts]
         whole = iter(encode([t for t, p in zip(texts, parts) if p is None]))
-        cache.learn([p for p in parts if p is not None])
+        # Only the library's own calls are worth collecting; otherwise new words are encoded as they are met.
+        cache.learn([p for p in parts if p is not None] if quick is None else [])
         return [next(whole) if p is None else b"".join(map(cache.__getitem__, p)) for p in parts]
 
     return lookup
 
 
-PIECES = T.StructType.fromDDL(
-    "start bigint, length bigint, n_loss bigint, token_bytes binary, example_tokens bigint, sequence_id bigint, offset bigint"
-)
-_ARROW = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+#: Columns of a placed piece, after its example's key.
+PIECES = {
+    "start": pa.int64(),
+    "length": pa.int64(),
+    "n_loss": pa.int64(),
+    "token_bytes": pa.binary(),
+    "example_tokens": pa.int64(),
+    "sequence_id": pa.int64(),
+    "offset": pa.int64(),
+}
 
 
 def pack_texts(
@@ -196,8 +237,8 @@ def pack_texts(
                     offset += n
                 number += 1
             if out:
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), *_ARROW])]
-                yield pa.RecordBatch.from_arrays(columns, names=[key, *PIECES.names])
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64(), *PIECES.values()])]
+                yield pa.RecordBatch.from_arrays(columns, names=[key, *PIECES])
 
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
@@ -214,7 +255,8 @@ def pack_texts(
         while packer.pool:
             yield from rows([packer.sequence()])
 
-    return inputs.mapInArrow(run, T.StructType([T.StructField(key, T.LongType()), *PIECES.fields]))
+    kinds = [f"{name} {'binary' if kind == pa.binary() else 'bigint'}" for name, kind in PIECES.items()]
+    return inputs.mapInArrow(run, ", ".join([f"`{key}` bigint", *kinds]))
 
 
 def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

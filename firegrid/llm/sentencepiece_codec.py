@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import struct
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -166,7 +167,13 @@ def _encoder(data: bytes):
     # The part after a text's last space may be empty: its only piece is the marker.
     marker = [t.id for t in tokenizer.model.tokenize(MARKER)]
     lone = np.array(marker, "<i4").tobytes(), judge.encode("a ") == judge.encode("a") + marker
-    cache = WordCache(lambda new: [(ids.tobytes(), same) for ids, same in compare(new)])
+
+    def compare_words(words: list[str]) -> list[tuple[bytes, bool]]:
+        # The normaliser only adds markers here, so the model can take the words directly.
+        ours = [[t.id for t in tokenizer.model.tokenize(MARKER + w.replace(" ", MARKER))] for w in words]
+        return [(array("i", a).tobytes(), a == b) for a, b in zip(ours, judge.encode(words, num_threads=1))]
+
+    cache = WordCache(compare_words)
 
     def encode(texts: list[str | None]) -> list[tuple[np.ndarray, bool]]:
         words = [_words(t or "") for t in texts]

@@ -39,6 +39,10 @@ class WordCache(dict):
         self.compute = compute
         self.limit = limit
 
+    def __missing__(self, word: str):
+        value = self[word] = self.compute([word])[0]
+        return value
+
     def learn(self, texts_words: list[list[str]]) -> None:
         """Make sure that every word of these texts has its value."""
         if len(self) > self.limit:
