@@ -54,10 +54,11 @@ def blocks(page: str) -> list[tuple[str, str]]:
     """Text blocks of a page in order: (path of the elements that enclose it, its text).
 
     A path joins the frame elements from the outside in, each with the words of
-    its class, id and role.  Character references are decoded and white space
+    its class, id and role, and its number among siblings of that name.  Character references are decoded and white space
     becomes single spaces; empty blocks are left out.
     """
     found, frame, text, at = [], [], [], 0
+    seen: list[dict[str, int]] = [{}]  # for each open element, how often its children's names occurred
 
     def end_block():
         if joined := " ".join("".join(text).split()):
@@ -79,10 +80,13 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if token[2]:
             opened = [i for i, node in enumerate(frame) if node.partition(".")[0] == tag]
             if opened:
-                del frame[opened[-1] :]
+                del frame[opened[-1] :], seen[opened[-1] + 1 :]
         elif not token[4].endswith("/"):
             names = " ".join(n for names in _NAMES.findall(token[4]) for n in names).lower()
-            frame.append(".".join([tag, *re.findall(r"[a-z]+", names)]))
+            name = ".".join([tag, *re.findall(r"[a-z]+", names)])
+            nth = seen[-1][name] = seen[-1].get(name, 0) + 1
+            frame.append(name if nth == 1 else f"{name}.{nth}")
+            seen.append({})
     text.append(html.unescape(page[at:]))
     end_block()
     return found

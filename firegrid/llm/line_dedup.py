@@ -58,8 +58,9 @@ def remove_repeated_lines(texts: DataFrame, key: str = "doc_id", text: str = "te
 
     Of each chunk that occurs more than once, within a text or across texts,
     the occurrence with the smallest ``key`` and place stays.  Every row is
-    kept, even if nothing of its text is left.  Null and empty texts, and rows
-    without a key, stay as they are; equal rows are treated alike.
+    kept, even if nothing of its text is left.  Null and empty texts stay as they
+    are, and so do rows without a key, which do not count as occurrences either;
+    equal rows are treated alike.
     """
     inner = "array<struct<start:int,stop:int>>"
     rows = texts.select(F.col(key).alias("key"), F.col(text).alias("body"), F.xxhash64(text).alias("own"))
