@@ -15,10 +15,10 @@ from firegrid.functions.columns import as_column
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction, optional exponent.  Surrounding spaces and tabs are allowed.
-NUMBER_REGEX = r"^[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?[ \t]*$"
+NUMBER_REGEX = r"^[ \t]*[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?[ \t]*\z"
 
 # An ISO calendar date, exactly yyyy-mm-dd.
-ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _LARGEST_DOUBLE = 1.7976931348623157e308
 

@@ -19,6 +19,7 @@ as a table in the shared checkpoint folder, which cuts the lineage.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -183,7 +184,7 @@ def _border_links(nodes: DataFrame, local: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select("region", F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(region, node, label) with label = smallest node id of the node's component.
 
     Each round: a node takes the smallest label among itself and its
@@ -192,7 +193,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
     """
     edges = store(edges, "event-links")
     labels = store(nodes.select("region", "node", F.col("node").alias("label")), "event-labels")
-    for round_number in range(1, max_rounds + 1):
+    for round_number in itertools.count(1):
         offered = edges.join(labels.select("region", F.col("node").alias("src"), "label"), ["region", "src"]).select(
             "region", F.col("dst").alias("node"), "label", F.lit(None).alias("previous")
         )
@@ -221,7 +222,6 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
         if jumped.where("changed").limit(1).count() == 0:
             log.info("fire events: components settled after %d rounds", round_number)
             return labels
-    raise RuntimeError(f"fire events did not converge in {max_rounds} rounds")
 
 
 def fire_event_clusters(activity: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:

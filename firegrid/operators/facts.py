@@ -33,19 +33,14 @@ def project_facts(joined: DataFrame) -> DataFrame:
     return joined.select(*FACT_COLUMNS)
 
 
-def only_weather_cells(cells: DataFrame, days: DataFrame, max_cells: int = 1_000_000) -> DataFrame:
-    """Detections in grid cells that have weather at all, when that cell set is small.
+def only_weather_cells(cells: DataFrame, days: DataFrame) -> DataFrame:
+    """Detections in grid cells that have weather at all.
 
     Most detections fall in cells without weather; dropping them before the
-    cell-day aggregate removes them from its shuffle.  The cell set (one row
-    per weather point's cell) is broadcast after a size check; beyond
-    ``max_cells`` the detections are left as they are and the join decides.
+    cell-day aggregate removes them from its shuffle.  Spark chooses how to
+    join from the measured size of the cell set.
     """
-    weather_cells = days.select("region", "grid_lat", "grid_lon").distinct()
-    # Counting re-reads only the weather side, which is small next to the detections.
-    if weather_cells.limit(max_cells + 1).count() > max_cells:
-        return cells
-    return cells.join(F.broadcast(weather_cells), ["region", "grid_lat", "grid_lon"], "left_semi")
+    return cells.join(days.select("region", "grid_lat", "grid_lon").distinct(), ["region", "grid_lat", "grid_lon"], "left_semi")
 
 
 def build_facts(fire_rows: DataFrame, weather_docs: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:

@@ -40,8 +40,8 @@ def box_tiles(catalog: DataFrame) -> DataFrame:
     The tile table grows with the area of the boxes, not with the data, so
     it can usually be broadcast; its size is checked before that happens.
     """
-    lat_tiles = F.sequence(F.floor("min_lat").cast("int"), F.floor("max_lat").cast("int"))
-    lon_tiles = F.sequence(F.floor("min_lon").cast("int"), F.floor("max_lon").cast("int"))
+    lat_tiles = F.sequence(F.floor("min_lat"), F.floor("max_lat"))
+    lon_tiles = F.sequence(F.floor("min_lon"), F.floor("max_lon"))
     return (
         catalog.where(
             F.col("min_lat").isNotNull()
@@ -75,8 +75,8 @@ def boxes_containing(points: DataFrame, catalog: DataFrame, max_broadcast_rows:
     points; otherwise both sides are shuffled on the tile.
     """
     tiles = broadcast_if_small(box_tiles(catalog), max_broadcast_rows)
-    keyed = points.withColumn("tile_lat", F.floor("latitude").cast("int")).withColumn(
-        "tile_lon", F.floor("longitude").cast("int")
+    keyed = points.withColumn("tile_lat", F.floor("latitude")).withColumn(
+        "tile_lon", F.floor("longitude")
     )
     matched = keyed.join(tiles, ["tile_lat", "tile_lon"], "inner").where(
         F.col("latitude").between(F.col("min_lat"), F.col("max_lat"))

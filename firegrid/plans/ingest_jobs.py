@@ -70,10 +70,11 @@ def landing_coverage_by_region(spark: SparkSession, root: str) -> DataFrame:
 def land_chosen(spark: SparkSession, chosen: DataFrame, landing_root: str, report_path: str | None = None) -> DataFrame:
     """Store the chosen bodies once and return the write report as a saved table.
 
-    The report is saved (by default in the landing root) so that evaluating
-    the result again reads the report instead of writing the objects again.
+    The report is saved, by default in a fresh folder of the session's shared
+    folder, so that evaluating the result again reads the report instead of
+    writing the objects again.  Another run replaces the objects.
     """
-    report_path = report_path or f"{landing_root.rstrip('/')}/_landing_report"
+    report_path = report_path or run_dir(spark, "landing-report")
     land_payloads(chosen, landing_root).write.mode("errorifexists").parquet(report_path)
     return spark.read.parquet(report_path)
 

@@ -132,7 +132,7 @@ def end_to_end_run(spark: SparkSession, root: str, folder: str | None = None, fa
             rows = step()
             entry = (name, "ok", int(rows) if rows is not None else None, time.time() - started, None)
         except Exception as exc:
-            message = "".join(traceback.format_exception_only(type(exc), exc)).strip()[:1000]
+            message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
             entry = (name, "failed", None, time.time() - started, message)
         spark.createDataFrame([entry], REPORT_SCHEMA).write.mode("append").parquet(f"{folder}/_stages")
         report.append(entry)
