@@ -164,23 +164,26 @@ def _encoder(data: bytes):
     if not splits_at_spaces(model):
         return lambda texts: compare([t or "" for t in texts])
 
-    # The part after a text's last space may be empty: its only piece is the marker.
-    marker = [t.id for t in tokenizer.model.tokenize(MARKER)]
-    lone = np.array(marker, "<i4").tobytes(), judge.encode("a ") == judge.encode("a") + marker
+    differing: set[str] = set()  # words that sentencepiece splits otherwise
 
-    def compare_words(words: list[str]) -> list[tuple[bytes, bool]]:
+    def compare_words(words: list[str]) -> list[bytes]:
         # The normaliser only adds markers here, so the model can take the words directly.
         ours = [[t.id for t in tokenizer.model.tokenize(MARKER + w.replace(" ", MARKER))] for w in words]
-        return [(array("i", a).tobytes(), a == b) for a, b in zip(ours, judge.encode(words, num_threads=1))]
+        # The part after a text's last space may be empty: its only piece is the marker.
+        theirs = [x if w else lone for w, x in zip(words, judge.encode(words, num_threads=1))]
+        differing.update(w for w, a, b in zip(words, ours, theirs) if a != b)
+        return [array("i", ids).tobytes() for ids in ours]
 
+    lone = judge.encode("a ")[len(judge.encode("a")) :]
     cache = WordCache(compare_words)
 
     def encode(texts: list[str | None]) -> list[tuple[np.ndarray, bool]]:
         words = [_words(t or "") for t in texts]
         cache.learn(words)
-        cache[""] = lone
-        values = [[cache[w] for w in parts] for parts in words]
-        return [(np.frombuffer(b"".join([ids for ids, _ in v]), "<i4"), all([same for _, same in v])) for v in values]
+        return [
+            (np.frombuffer(b"".join(map(cache.__getitem__, parts)), "<i4"), not differing or differing.isdisjoint(parts))
+            for parts in words
+        ]
 
     return encode
 
