@@ -69,6 +69,8 @@ CORRELATION_COLUMNS = (
 # Model features and label of the forest analyses.
 FEATURES = ("temp_max", "temp_min", "precipitation", "wind_max", "humidity")
 LABEL = "total_frp"
+# Models that are tested on later days learn from the days before this one.
+HOLDOUT_START = _dt.date(2022, 1, 1)
 
 # A response body is an error when this many leading characters mention 'error'.
 ERROR_PREFIX_CHARS = 50

@@ -74,29 +74,28 @@ def daily_region_activity(cells: DataFrame) -> DataFrame:
 
 def monthly_fire_climatology(typed: DataFrame) -> DataFrame:
     """Fire-season profile per region and calendar month over all years."""
-    return (
+    days = (
         typed.where(F.col("acq_date").isNotNull())
-        .groupBy("region", F.month("acq_date").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("detections"),
-            F.sum("frp").alias("total_frp"),
-            F.countDistinct("acq_date").alias("active_days"),
-            F.countDistinct(F.year("acq_date")).alias("years"),
-        )
+        .groupBy("region", "acq_date")
+        .agg(F.count(F.lit(1)).alias("detections"), F.sum("frp").alias("total_frp"))
+    )
+    return days.groupBy("region", F.month("acq_date").alias("month")).agg(
+        F.sum("detections").alias("detections"),
+        F.sum("total_frp").alias("total_frp"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.countDistinct(F.year("acq_date")).alias("years"),
     )
 
 
 def annual_region_trend(cells: DataFrame) -> DataFrame:
     """Year-by-year activity per region with the change from the previous calendar year."""
-    yearly = (
-        cells.where(F.col("acq_date").isNotNull())
-        .groupBy("region", F.year("acq_date").alias("year"))
-        .agg(
-            F.count(F.lit(1)).alias("detections"),
-            F.sum("frp").alias("total_frp"),
-            F.countDistinct(_cell_key()).alias("active_cells"),
-            F.countDistinct("acq_date").alias("active_days"),
-        )
+    # Distinct counts copy their input, so they run over cell-days and not over single detections.
+    cell_days = cell_day_activity(cells.where(F.col("acq_date").isNotNull()))
+    yearly = cell_days.groupBy("region", F.year("date").alias("year")).agg(
+        F.sum("detection_count").alias("detections"),
+        F.sum("total_frp").alias("total_frp"),
+        F.countDistinct(_cell_key()).alias("active_cells"),
+        F.countDistinct("date").alias("active_days"),
     )
     # One row per region and year: the window holds a handful of rows per region.
     by_year = Window.partitionBy("region").orderBy("year")

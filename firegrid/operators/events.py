@@ -22,7 +22,7 @@ from __future__ import annotations
 import itertools
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firegrid.config import CELLS_PER_DEGREE
@@ -267,6 +267,22 @@ def fire_event_summary(activity: DataFrame, cells_per_degree: int = CELLS_PER_DE
     )
 
 
+def fire_event_daily_growth(activity: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+    """How each fire event spreads: cells reached for the first time and power released so far, by day."""
+    event = ["region", "event_date", "event_lat", "event_lon"]
+    power = complete_keys(activity).select("region", "grid_lat", "grid_lon", "date", "total_frp")
+    cells = fire_event_clusters(activity, cells_per_degree).join(power, ["region", "grid_lat", "grid_lon", "date"])
+    reached = F.min("date").over(Window.partitionBy(*event, "grid_lat", "grid_lon"))
+    daily = (
+        cells.withColumn("reached", reached)
+        .groupBy(*event, "date")
+        .agg(F.count(F.when(F.col("date") == F.col("reached"), 1)).alias("new_cells"), F.sum("total_frp").alias("frp"))
+    )
+    # An event has one row a day here, so its window stays short however many cells burn.
+    so_far = F.sum("frp").over(Window.partitionBy(*event).orderBy("date"))
+    return daily.select(*event, "date", "new_cells", so_far.alias("cumulative_frp"))
+
+
 def event_weather_summary(clusters: DataFrame, facts: DataFrame) -> DataFrame:
     """Weather under each fire event: its cell-days that have weather and their mean measures.
 

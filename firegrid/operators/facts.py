@@ -9,12 +9,15 @@ picks a broadcast only when the measured side is small.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firegrid.config import CELLS_PER_DEGREE, FACT_COLUMNS, MEASURES
+from firegrid.config import CELLS_PER_DEGREE, FACT_COLUMNS, MEASURES, STUDY_START, WINDOW_DAYS
 from firegrid.operators.activity import CELL_DAY_KEYS, cell_day_activity
 from firegrid.operators.detections import detection_cells, typed_detections
+from firegrid.operators.ingest import detection_object_key
 from firegrid.operators.weather import combined_weather_days, weather_days
 
 
@@ -68,10 +71,50 @@ def facts_without_repeats(
     (region, cell, date) become one day whose measures are means of the
     non-null values.  The result has one row per cell-day.
     """
-    unique_lines = fire_rows.dropDuplicates(["object_key", "line_no"])
     weather = combined_weather_days(weather_days(weather_docs, cells_per_degree))
-    activity = cell_day_activity(detection_cells(typed_detections(unique_lines), cells_per_degree))
-    return join_cell_day(activity, weather)
+    return join_cell_day(_activity_without_repeats(fire_rows, weather, cells_per_degree), weather)
+
+
+def _activity_without_repeats(fire_rows: DataFrame, days: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Activity in cells that have weather, each raw line counted once.
+
+    Repeats are dropped after the cells are known and the text columns gone,
+    so that only numbers of the lines that matter are shuffled.
+    """
+    cells = only_weather_cells(detection_cells(typed_detections(fire_rows), cells_per_degree), days)
+    values = [F.first(c).alias(c) for c in ("grid_lat", "grid_lon", "acq_date", "frp")]
+    return cell_day_activity(cells.groupBy("object_key", "line_no", "region").agg(*values))
+
+
+def fire_occurrence_panel(
+    fire_rows: DataFrame,
+    weather_docs: DataFrame,
+    listing: DataFrame,
+    start: _dt.date = STUDY_START,
+    step_days: int = WINDOW_DAYS,
+    cells_per_degree: int = CELLS_PER_DEGREE,
+) -> DataFrame:
+    """Every cell-day with weather, with fire or known to be free of it.
+
+    A day without activity counts as free of fire (no detections, power 0) only
+    if the detection file covering it is stored; otherwise nothing is known and
+    the day is left out.  The columns are those of the facts.
+    """
+    weather = combined_weather_days(weather_days(weather_docs, cells_per_degree))
+    activity = _activity_without_repeats(fire_rows, weather, cells_per_degree)
+    since = F.datediff("date", F.lit(start))
+    window = F.when(since >= 0, F.date_sub("date", since % step_days))
+    days = weather.join(activity, list(CELL_DAY_KEYS), "left").withColumn("window_start", window)
+    days = days.withColumn("object_key", detection_object_key())
+    stored = listing.select("object_key").distinct().withColumn("stored", F.lit(True))
+    burnt = F.col("detection_count").isNotNull()
+    return (
+        days.join(stored, "object_key", "left")
+        .where(burnt | F.col("stored"))
+        .withColumn("total_frp", F.when(burnt, F.col("total_frp")).otherwise(0.0))
+        .withColumn("detection_count", F.coalesce("detection_count", F.lit(0).cast("bigint")))
+        .select(*FACT_COLUMNS)
+    )
 
 
 def weather_match_rate(activity: DataFrame, days: DataFrame) -> DataFrame:

@@ -9,29 +9,35 @@ and normalised to sum to one (all zero when the label is constant).
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firegrid.config import FEATURES, LABEL
+from firegrid.config import FEATURES, HOLDOUT_START, LABEL
 from firegrid.functions.parsing import nan_to_null
 from firegrid.session import store
 
 
-def model_features(facts: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
-    """The feature columns with null and NaN set to 0.0, and the label unchanged."""
+def model_features(
+    facts: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The feature columns with null and NaN set to 0.0, and the label and the ``keep`` columns unchanged."""
     return facts.select(
         *[F.coalesce(nan_to_null(F.col(f).cast("double")), F.lit(0.0)).alias(f) for f in features],
         F.col(label),
+        *keep,
     )
 
 
-def training_rows(facts: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> DataFrame:
+def training_rows(
+    facts: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, keep: Sequence[str] = ()
+) -> DataFrame:
     """Model features of the rows with a known label, assembled into a vector."""
     from pyspark.ml.feature import VectorAssembler
 
-    rows = model_features(facts, features, label).where(nan_to_null(label).isNotNull())
+    rows = model_features(facts, features, label, keep).where(nan_to_null(label).isNotNull())
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
@@ -92,6 +98,57 @@ def forest_feature_importances(facts: DataFrame, **params) -> DataFrame:
     return feature_importances(fit_forest(facts, **params), spark=facts.sparkSession)
 
 
+def forest_holdout_error(facts: DataFrame, before: _dt.date = HOLDOUT_START, **params) -> DataFrame:
+    """Error of the forest on facts from ``before`` on, trained on earlier ones, per region.
+
+    ``baseline_rmse`` is the error of always predicting the earlier facts' mean.
+    Without earlier facts there is nothing to test and no row.
+    """
+    known = store(facts.where(nan_to_null(LABEL).isNotNull()), "labelled-facts")
+    earlier = known.where(F.col("date") < F.lit(before))
+    mean = earlier.agg(F.avg(LABEL)).first()[0]
+    if mean is None:
+        return known.sparkSession.createDataFrame([], "region string, n_test bigint, rmse double, baseline_rmse double")
+    later = training_rows(known.where(F.col("date") >= F.lit(before)), keep=["region"])
+    error = F.col("prediction") - F.col(LABEL)
+    return (
+        fit_forest(earlier, **params)
+        .transform(later)
+        .groupBy("region")
+        .agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.sqrt(F.avg(F.pow(F.col(LABEL) - mean, 2))).alias("baseline_rmse"),
+        )
+    )
+
+
+def fire_risk_scores(
+    panel: DataFrame, before: _dt.date = HOLDOUT_START, num_trees: int = 50, max_depth: int = 8, seed: int = 42
+) -> DataFrame:
+    """Probability of fire on each cell-day from ``before`` on, learnt from the weather of earlier ones.
+
+    ``panel`` holds days with and without fire.  If all earlier days are alike,
+    their share of fire days (0 or 1) is every day's probability; without
+    earlier days there are no rows.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    fire = panel.withColumn("had_fire", F.col("detection_count") > 0).withColumn("label", F.col("had_fire").cast("double"))
+    rows = training_rows(store(fire, "fire-panel"), label="label", keep=["region", "grid_lat", "grid_lon", "date", "had_fire"])
+    earlier, later = rows.where(F.col("date") < F.lit(before)), rows.where(F.col("date") >= F.lit(before))
+    share = earlier.agg(F.avg("label")).first()[0]
+    if share is None:
+        later, probability = later.limit(0), F.lit(0.0)
+    elif share in (0.0, 1.0):
+        probability = F.lit(share)
+    else:
+        forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed)
+        later, probability = forest.fit(earlier).transform(later), vector_to_array("probability")[1]
+    return later.select("region", "grid_lat", "grid_lon", "date", "had_fire", probability.alias("fire_probability"))
+
+
 def forest_importances_by_region(facts: DataFrame, parallel_fits: int = 8, **params) -> DataFrame:
     """One forest per region, each trained on that region's facts.
 

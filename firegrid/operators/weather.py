@@ -87,6 +87,27 @@ def select_weather(
     )
 
 
+def region_weather_coverage(
+    days: DataFrame, regions: DataFrame, catalog: DataFrame, start: _dt.date = STUDY_START, end: _dt.date = STUDY_END
+) -> DataFrame:
+    """Per region and year, the share of the study's days with weather at the region's own point.
+
+    A day counts once however many documents deliver it.  Every region has a
+    row for every year of the period.
+    """
+    found = select_weather(days, catalog, start, end).groupBy("region", F.year("date").alias("year"))
+    found = found.agg(F.countDistinct("date").alias("weather_days"))
+    years = regions.select("region").distinct().withColumn("year", F.explode(F.sequence(F.lit(start.year), F.lit(end.year))))
+    first = F.greatest(F.make_date("year", F.lit(1), F.lit(1)), F.lit(start))
+    last = F.least(F.make_date("year", F.lit(12), F.lit(31)), F.lit(end))
+    return (
+        years.join(found, ["region", "year"], "left")
+        .withColumn("days", F.datediff(last, first) + 1)
+        .withColumn("weather_days", F.coalesce("weather_days", F.lit(0).cast("bigint")))
+        .select("region", "year", "days", "weather_days", (F.col("weather_days") / F.col("days")).alias("share"))
+    )
+
+
 def combined_weather_days(days: DataFrame) -> DataFrame:
     """One row per (region, cell, date): each measure the mean of its non-null values.
 

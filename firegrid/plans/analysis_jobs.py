@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firegrid.operators import model as model_ops
 from firegrid.operators import stats as stat_ops
-from firegrid.plans.fact_jobs import facts_of
+from firegrid.plans.fact_jobs import facts_of, fire_occurrence_panel
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +72,13 @@ def forest_feature_importances(spark: SparkSession, root: str) -> DataFrame:
 def forest_importances_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Random-forest importances fitted separately in each region."""
     return model_ops.forest_importances_by_region(facts_of(spark, root))
+
+
+def forest_holdout_error(spark: SparkSession, root: str) -> DataFrame:
+    """How well weather predicts fire power: the forest's error on later facts, per region."""
+    return model_ops.forest_holdout_error(facts_of(spark, root))
+
+
+def fire_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of fire on every later cell-day with weather."""
+    return model_ops.fire_risk_scores(fire_occurrence_panel(spark, root))

@@ -15,6 +15,7 @@ from firegrid.operators import quality as quality_ops
 from firegrid.operators import stats as stat_ops
 from firegrid.operators import temporal as temporal_ops
 from firegrid.operators.regions import region_catalog
+from firegrid.session import store
 from firegrid.sources.tables import read_fire_rows, read_regions
 
 
@@ -135,12 +136,15 @@ def fire_event_summary(spark: SparkSession, root: str) -> DataFrame:
     return event_ops.fire_event_summary(_activity(spark, root))
 
 
+def fire_event_daily_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New cells and power released so far of each fire event, day by day."""
+    return event_ops.fire_event_daily_growth(store(_activity(spark, root), "event-activity"))
+
 
 def event_weather_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean weather under each fire event, over its cell-days that have weather."""
     from firegrid.operators.facts import join_cell_day
     from firegrid.operators.weather import weather_days
-    from firegrid.session import store
     from firegrid.sources.tables import read_weather_docs
 
     activity = store(_activity(spark, root), "event-activity")

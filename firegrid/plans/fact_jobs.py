@@ -16,7 +16,7 @@ from firegrid.operators.stats import region_counts
 from firegrid.operators.temporal import antecedent_precipitation as antecedent_rain
 from firegrid.operators.temporal import days_since_rain as dry_spell
 from firegrid.operators.weather import weather_days
-from firegrid.sources.tables import read_fire_rows, read_regions, read_weather_docs
+from firegrid.sources.tables import read_fire_rows, read_object_listing, read_regions, read_weather_docs
 
 
 def facts_of(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +47,12 @@ def facts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return fact_ops.facts_without_repeats(read_fire_rows(spark, root), read_weather_docs(spark, root))
 
 
+def fire_occurrence_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Cell-days with weather, with fire and without: the base for modelling fire risk."""
+    listing = read_object_listing(spark, root)
+    return fact_ops.fire_occurrence_panel(read_fire_rows(spark, root), read_weather_docs(spark, root), listing)
+
+
 def weather_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the share of fire activity that finds weather for its cell and day."""
     return fact_ops.weather_match_rate(activity_of(spark, root), weather_days_of(spark, root))

@@ -13,7 +13,7 @@ FROM (SELECT DISTINCT region FROM regions) r
 FULL OUTER JOIN (SELECT region, count(*) AS n FROM facts GROUP BY region) c ON r.region = c.region"""
 )
 
-FACTS_WITHOUT_REPEATS_SQL = (
+_WITHOUT_REPEATS_CTES = (
     "WITH "
     + TYPED_CTE.replace("FROM fire_rows)", "FROM (SELECT DISTINCT ON (object_key, line_no) * FROM fire_rows))")
     + f""",
@@ -26,12 +26,29 @@ combined AS (
   SELECT region, grid_lat, grid_lon, date, avg(temp_max) AS temp_max, avg(temp_min) AS temp_min,
          avg(precipitation) AS precipitation, avg(wind_max) AS wind_max, avg(humidity) AS humidity
   FROM wdays WHERE date IS NOT NULL GROUP BY ALL)
-SELECT a.grid_lat, a.grid_lon, a.date, a.detection_count, a.total_frp,
+"""
+)
+
+FACTS_WITHOUT_REPEATS_SQL = (
+    _WITHOUT_REPEATS_CTES
+    + """SELECT a.grid_lat, a.grid_lon, a.date, a.detection_count, a.total_frp,
        w.temp_max, w.temp_min, w.precipitation, w.wind_max, w.humidity, a.region
 FROM activity a JOIN combined w
   ON a.region = w.region AND a.grid_lat = w.grid_lat AND a.grid_lon = w.grid_lon AND a.date = w.date"""
 )
 
+FIRE_OCCURRENCE_PANEL_SQL = (
+    _WITHOUT_REPEATS_CTES
+    + """SELECT w.grid_lat, w.grid_lon, w.date, coalesce(a.detection_count, 0)::BIGINT AS detection_count,
+       CASE WHEN a.date IS NULL THEN 0.0::DOUBLE ELSE a.total_frp END AS total_frp,
+       w.temp_max, w.temp_min, w.precipitation, w.wind_max, w.humidity, w.region
+FROM combined w LEFT JOIN activity a
+  ON a.region = w.region AND a.grid_lat = w.grid_lat AND a.grid_lon = w.grid_lon AND a.date = w.date
+WHERE a.date IS NOT NULL OR (w.date >= DATE '2013-01-01' AND 'detections/' || w.region || '/' ||
+      strftime(w.date - ((w.date - DATE '2013-01-01') % 5)::INTEGER, '%Y-%m-%d') || '.csv'
+      IN (SELECT object_key FROM object_listing WHERE object_key IS NOT NULL))"""
+)
+
 WEATHER_MATCH_RATE_SQL = (
     FACT_CTES
     + """, flagged AS (

@@ -30,6 +30,12 @@ def overlapping_weather_days(spark: SparkSession, root: str) -> DataFrame:
     return weather_ops.overlapping_weather_days(weather_days(spark, root))
 
 
+def region_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of days with weather at each region's own point, by year."""
+    regions = read_regions(spark, root)
+    return weather_ops.region_weather_coverage(weather_days(spark, root), regions, region_catalog(regions))
+
+
 def weather_doc_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per stored document: error state, null or ragged lists, null values, day range."""
     return weather_ops.weather_doc_profile(read_weather_docs(spark, root))

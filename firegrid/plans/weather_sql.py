@@ -17,6 +17,24 @@ FROM wdays w JOIN catalog c
 WHERE w.date BETWEEN DATE '2013-01-01' AND DATE '2025-03-31'"""
 )
 
+REGION_WEATHER_COVERAGE_SQL = (
+    WEATHER_CTES.rstrip("\n")
+    + ",\n"
+    + CATALOG_CTE
+    + f""",
+found AS (
+  SELECT DISTINCT w.region, w.date FROM wdays w JOIN catalog c
+    ON w.region = c.region AND w.grid_lat = {snap('c.lat')} AND w.grid_lon = {snap('c.lon')}
+  WHERE w.date BETWEEN DATE '2013-01-01' AND DATE '2025-03-31'),
+years AS (
+  SELECT y::INTEGER AS year, (least(make_date(y, 12, 31), DATE '2025-03-31') - make_date(y, 1, 1) + 1)::INTEGER AS days
+  FROM (SELECT unnest(range(2013, 2026)) AS y))
+SELECT r.region, y.year, y.days, count(f.date)::BIGINT AS weather_days, count(f.date) / y.days AS share
+FROM (SELECT DISTINCT region FROM regions) r CROSS JOIN years y
+LEFT JOIN found f ON f.region = r.region AND year(f.date) = y.year
+GROUP BY r.region, y.year, y.days"""
+)
+
 WEATHER_POINT_CATALOG_SQL = (
     WEATHER_CTES
     + """SELECT region, latitude, longitude, min(grid_lat) AS grid_lat, min(grid_lon) AS grid_lon,

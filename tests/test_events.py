@@ -110,3 +110,18 @@ def test_event_weather_summary_averages_the_weather_rows_of_each_event(spark):
     assert (first["mean_temp_max"], first["mean_humidity"]) == (32.0, 15.0)
     lone = rows[(5.0, 5.0)]
     assert (lone["cell_days"], lone["weather_rows"], lone["mean_temp_max"]) == (1, 0, None)
+
+
+def test_daily_growth_adds_up_to_the_event(spark):
+    from firegrid.operators.events import fire_event_daily_growth
+
+    d = dt.date(2021, 7, 1)
+    rows = [
+        ("a", 1.0, 1.0, d, 3, None),
+        ("a", 1.25, 1.0, d + dt.timedelta(days=1), 1, 2.0),
+        ("a", 1.0, 1.0, d + dt.timedelta(days=1), 1, 4.0),
+        ("a", 1.25, 1.25, d + dt.timedelta(days=2), 1, None),
+        ("a", 1.0, 1.0, d + dt.timedelta(days=2), 1, 1.0),
+    ]
+    growth = fire_event_daily_growth(spark.createDataFrame(rows, SCHEMA)).orderBy("date")
+    assert [(r["new_cells"], r["cumulative_frp"]) for r in growth.collect()] == [(1, None), (1, 6.0), (1, 7.0)]

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from firegrid.operators.model import forest_feature_importances, forest_importances_by_region, model_features
+from firegrid.operators.model import (
+    fire_risk_scores,
+    forest_feature_importances,
+    forest_holdout_error,
+    forest_importances_by_region,
+    model_features,
+)
 
 SCHEMA = ("grid_lat double, grid_lon double, date date, detection_count bigint, total_frp double, temp_max double, "
           "temp_min double, precipitation double, wind_max double, humidity double, region string")
@@ -52,3 +59,27 @@ def test_one_forest_per_region(spark):
         rows = [r for r in result if r["region"] == region]
         assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
         assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+
+
+def test_holdout_error_is_below_the_baseline_where_weather_tells_power(spark):
+    day = F.when(F.rand(1) < 0.7, F.lit(dt.date(2021, 5, 1))).otherwise(F.lit(dt.date(2022, 5, 1)))
+    facts = _planted(spark, n=1500).withColumn("date", day).cache()
+    (row,) = forest_holdout_error(facts, num_trees=30).collect()
+    assert row["n_test"] == facts.where("date > '2022-01-01'").count()
+    assert 0 <= row["rmse"] < row["baseline_rmse"] / 2
+    assert forest_holdout_error(facts.where("date > '2022-01-01'")).count() == 0
+
+
+def test_fire_risk_follows_temperature(spark):
+    # Made-up days: fire exactly where it is warmer than 25 degrees.
+    rows = [
+        (float(i), 0.0, dt.date(2021 + i % 2, 6, 1), int(i // 2 * 7 % 40 > 25), 1.0, float(i // 2 * 7 % 40), None, 0.0, 5.0, 30.0, "r")
+        for i in range(800)
+    ]
+    panel = spark.createDataFrame(rows, SCHEMA)
+    for row in fire_risk_scores(panel).join(panel, ["region", "grid_lat", "grid_lon", "date"]).collect():
+        if not 20 <= row["temp_max"] <= 30:
+            assert (row["fire_probability"] > 0.5) == row["had_fire"]
+    calm = panel.withColumn("detection_count", F.lit(0).cast("bigint"))
+    assert {r["fire_probability"] for r in fire_risk_scores(calm).collect()} == {0.0}
+    assert fire_risk_scores(panel.where("date > '2022-01-01'")).count() == 0
