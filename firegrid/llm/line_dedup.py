@@ -4,6 +4,11 @@ A rolling hash over the hashes of neighbouring lines cuts each text into chunks
 of a few lines.  A cut depends only on the lines around it, so a passage is cut
 alike wherever it stands.  Chunks with equal hashes are compared byte by byte;
 the first occurrence stays and the others are removed.
+
+Passages of 50 words or more go to the word, wherever their lines begin and end.
+The lowest hash of a few words within each stretch of 50 words is its anchor,
+so equal stretches have equal anchors, and only stretches whose anchor repeats
+are compared, by 128 bits of hash.
 """
 
 from __future__ import annotations
@@ -20,6 +25,9 @@ from firegrid.sources.tables import read_table
 #: Marks cuts within a string; no valid text holds a lone surrogate.
 _CUT = "\ud800"
 _SPANS = "array<struct<start:int,stop:int,hash:bigint>>"
+#: Words of the shortest passage that goes wherever it stands, and of an anchor in it.
+PASSAGE, _ANCHOR = 50, 16
+_BASES = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
 def lines(text: str) -> list[str]:
@@ -53,11 +61,128 @@ def line_chunks(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of an odd number modulo 2^64."""
+    low = np.full(4096, base, np.uint64)
+    high = np.full(n // 4096 + 1, pow(base, 4096, 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return (np.cumprod(high)[:, None] * np.cumprod(low)).ravel()[:n]
+
+
+def _slide(pick, values: np.ndarray, n: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each ``n`` neighbouring values."""
+    width = 1
+    while 2 * width <= n:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    return pick(values[: len(values) - (n - width)], values[n - width :]) if n > width else values
+
+
+class Words:
+    """Words of several texts with hashes of any number of neighbouring ones.
+
+    A word ends at white space; a Chinese or Japanese character is a word.
+    ``starts`` and ``ends`` are byte positions in the joined texts.
+    """
+
+    def __init__(self, texts: list[str]):
+        parts = [t.encode() for t in texts]
+        self.bytes = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
+        blank = (self.bytes == 32) | ((self.bytes >= 9) & (self.bytes <= 13))
+        opens = ~blank
+        opens[1:] &= blank[:-1] | ((self.bytes[1:] >= 0xE3) & (self.bytes[1:] <= 0xE9))
+        self.starts = np.flatnonzero(opens)
+        # A word ends where white space or the next word begins.
+        spaces = np.flatnonzero(blank)
+        after = spaces[np.searchsorted(spaces, self.starts)]
+        self.ends = np.minimum(after, np.append(self.starts[1:], len(self.bytes)))
+        self.offsets = np.cumsum([0, *(len(p) + 1 for p in parts)])
+        self.first = np.searchsorted(self.starts, self.offsets)  # each text's first word
+
+    def hashes(self, n: int, base: int = _BASES[0]) -> np.ndarray:
+        """Hash of the bytes from each word to the end of the ``n``-th from it."""
+        sums = np.zeros(len(self.bytes) + 1, np.uint64)
+        np.cumsum((self.bytes + np.uint64(1)) * _powers(base, len(self.bytes)), out=sums[1:])
+        at = self.starts[: len(self.starts) - n + 1]
+        x = (sums[self.ends[n - 1 :]] - sums[at]) * _powers(pow(base, -1, 1 << 64), len(self.bytes))[at]
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        return x ^ (x >> np.uint64(29))
+
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of each few words, lowest of them in each passage); 0 where a passage would leave its text."""
+        few = self.hashes(_ANCHOR)
+        lowest = _slide(np.minimum, few, PASSAGE - _ANCHOR + 1)
+        for end in self.first[1:]:
+            lowest[max(0, end - PASSAGE + 1) : end] = 0
+        return few, lowest
+
+
+def _anchors(bodies: list[str | None]) -> list[list[int]]:
+    """Anchors of each text, once for each place."""
+    words = Words([b or "" for b in bodies])
+    if len(words.starts) < PASSAGE:
+        return [[] for _ in bodies]
+    few, lowest = words.anchors()
+    edge = np.zeros(PASSAGE - _ANCHOR, np.uint64)
+    chosen = np.flatnonzero(few == _slide(np.maximum, np.concatenate([edge, lowest, edge]), PASSAGE - _ANCHOR + 1))
+    cuts = np.searchsorted(chosen, words.first)
+    found = few[chosen].view(np.int64)
+    return [found[a:b].tolist() for a, b in zip(cuts, cuts[1:])]
+
+
+def _passages(body: str, wanted: list[int]) -> list[dict]:
+    """Each passage of a text that has a wanted anchor.
+
+    ``again`` is where it begins to repeat the text itself: a passage that
+    overlaps its first occurrence leaves that whole.
+    """
+    words = Words([body])
+    _, lowest = words.anchors()
+    at = np.flatnonzero(np.isin(lowest[: len(words.starts) - PASSAGE + 1].view(np.int64), np.array(wanted, np.int64)))
+    one, two = (words.hashes(PASSAGE, base)[at] for base in _BASES)
+    _, first, same = np.unique(one, return_index=True, return_inverse=True)
+    source = at[first[same]]
+    again = np.where(source < at, np.maximum(at, source + PASSAGE), at + PASSAGE)
+    # Positions count characters: bytes that do not continue one.
+    chars = np.concatenate([[0], np.cumsum((words.bytes & 0xC0) != 0x80)])
+    place = chars[np.append(words.starts, len(words.bytes) - 1)]
+    columns = place[at], place[np.minimum(again, at + PASSAGE)], place[at + PASSAGE], one.view(np.int64), two.view(np.int64)
+    return [dict(zip(("start", "again", "stop", "hash", "check"), row)) for row in zip(*(c.tolist() for c in columns))]
+
+
+def repeated_passages(rows: DataFrame) -> DataFrame:
+    """(key, own, start, stop) of stretches of ``rows`` (key, body, own) that an earlier text holds, or the text itself."""
+    added = [
+        ("anchors", "array<bigint>", pa.list_(pa.int64())),
+        ("size", "int", pa.int32()),
+    ]
+    start = lambda: lambda bodies: [_anchors(bodies), [len(b or "") for b in bodies]]
+    found = with_python_columns(rows.where("key is not null"), ["body"], added, start, rows=64)
+    found = store(found.where(F.size("anchors") > 0).select("key", "own", "size", "anchors"), "passages")
+    # A copy of a whole text repeats it from end to end and needs no comparison of passages.
+    originals = found.groupBy("own").agg(F.min("key").alias("key"))
+    copies = found.join(originals, ["key", "own"], "left_anti").select("key", "own", F.lit(0).alias("start"), F.col("size").alias("stop"))
+    anchors = found.join(originals, ["key", "own"], "left_semi").select("key", "own", F.explode("anchors").alias("anchor"))
+    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    wanted = anchors.join(repeated, "anchor", "left_semi").groupBy("key", "own").agg(F.collect_set("anchor").alias("wanted"))
+
+    names = "start", "again", "stop", "hash", "check"
+    kind = pa.list_(pa.struct([(n, pa.int32() if n in names[:3] else pa.int64()) for n in names]))
+    added = [("passages", "array<struct<start:int,again:int,stop:int,hash:bigint,check:bigint>>", kind)]
+    start = lambda: lambda bodies, anchors: [[_passages(b, w) for b, w in zip(bodies, anchors)]]
+    passages = with_python_columns(rows.join(wanted, ["key", "own"]), ["body", "wanted"], added, start, rows=16)
+    passages = store(passages.select("key", "own", F.inline("passages")), "passages")
+    first = passages.groupBy("hash", "check").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
+    elsewhere = passages.join(first.drop("last"), ["hash", "check"]).where("key > first").select("key", "own", "start", "stop")
+    within = passages.where("again < stop").select("key", "own", F.col("again").alias("start"), "stop")
+    return copies.unionByName(elsewhere).unionByName(within)
+
+
 def remove_repeated_lines(texts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``texts`` without repeated chunks of lines, and ``removed``: their (start, stop) in the old text.
+    """``texts`` without repeated chunks of lines and passages, and ``removed``: their (start, stop) in the old text.
 
-    Of each chunk that occurs more than once, within a text or across texts,
-    the occurrence with the smallest ``key`` and place stays.  Every row is
+    Of each chunk, and of each passage of 50 words or more, that occurs more
+    than once, within a text or across texts, the occurrence with the smallest
+    ``key`` and place stays.  Every row is
     kept, even if nothing of its text is left.  Null and empty texts stay as they
     are, and so do rows without a key, which do not count as occurrences either;
     equal rows are treated alike.
@@ -91,19 +216,27 @@ def remove_repeated_lines(texts: DataFrame, key: str = "doc_id", text: str = "te
     pieces = with_python_columns(rows.join(listed, ["key", "own"]), ["body", "spans"], added, cut_out)
     pieces = pieces.select("key", "own", F.inline("pieces"))
     first = pieces.groupBy("hash", "bytes").agg(F.min(F.struct("key", "start", "own")).alias("first")).select("first.*")
-    extra = suspects.join(first, ["key", "start", "own"], "left_anti")
+    extra = suspects.join(first, ["key", "start", "own"], "left_anti").select("key", "own", "start", "stop")
+    extra = extra.unionByName(repeated_passages(rows))
     extra = extra.groupBy("key", "own").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed"))
     extra = store(extra, "line-chunks").withColumnsRenamed({"key": "_key", "own": "_own"})
 
     def rest():
         def compute(bodies, spans):
-            out = []
-            for body, gone in zip(bodies, spans):
+            out, removed = [], []
+            for body, found in zip(bodies, spans):
+                gone: list[dict] = []
+                for s in found or []:
+                    if gone and s["start"] <= gone[-1]["stop"]:
+                        gone[-1]["stop"] = max(gone[-1]["stop"], s["stop"])
+                    else:
+                        gone.append(dict(s))
                 if gone:
                     ends = [0, *(s["stop"] for s in gone)]
                     body = "".join([body[a:b] for a, b in zip(ends, [*(s["start"] for s in gone), len(body)])])
                 out.append(body)
-            return [out, [s or [] for s in spans]]
+                removed.append(gone)
+            return [out, removed]
 
         return compute
 

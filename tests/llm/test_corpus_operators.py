@@ -159,15 +159,48 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     shared = unique(12)
     rows = [(i, f"{unique(4)}\n{shared}\n{unique(4)}") for i in range(6)] + [(6, unique(9)), (7, None), (8, ""), (None, shared)]
     found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
-    seen = set()
     for key, text in rows[:-1]:
+        # The shared lines are 60 words, so the whole passage goes from all texts but the first.
+        assert found[key].text == (text.replace(shared + "\n", "") if text and 0 < key < 6 else text)
+    assert found[None].text == shared and found[6].text == rows[6][1] and len(found[3].text) < 0.75 * len(rows[3][1])
+
+
+def test_repeated_chunks_of_lines_go_from_shorter_passages(spark):
+    rng = random.Random(5)
+    unique = lambda n: "\n".join(" ".join(str(rng.random()) for _ in range(3)) for _ in range(n))
+    shared = unique(12)
+    rows = [(i, f"{unique(4)}\n{shared}\n{unique(4)}") for i in range(6)]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    seen = set()
+    for key, text in rows:
         kept, at = "", 0
-        for start, stop, _ in line_dedup.line_chunks(text or ""):
+        for start, stop, _ in line_dedup.line_chunks(text):
             if (chunk := text[start:stop].rstrip()) in seen:
                 kept, at = kept + text[at:start], stop
             seen.add(chunk)
-        assert found[key].text == (text if text is None else kept + text[at:])
-    assert found[None].text == shared and found[6].text == rows[6][1] and len(found[3].text) < 0.75 * len(rows[3][1])
+        assert found[key].text == kept + text[at:]
+    assert len(found[3].text) < 0.75 * len(rows[3][1])
+
+
+def test_passages_of_fifty_words_go_wherever_sentences_end(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"{rng.choice('aéß')}{rng.randint(0, 10**9)}" for _ in range(n)]
+    rows, wanted = [], []
+    for count in range(1, 6):
+        passage = words(50)
+        for i in range(count - 1):
+            passage[(i + 1) * 50 // count] += "."
+        for copy in range(3):
+            before, after = words(rng.randint(1, 40)), words(rng.randint(1, 40))
+            rows.append((len(rows), " ".join(before + passage + after)))
+            wanted.append(" ".join(before + passage * (copy == 0) + after))
+    near = words(49)
+    short = [" ".join(words(5) + near + words(5)) for _ in range(2)]
+    period = " ".join(words(7) * 20)
+    rows += [(len(rows) + i, t) for i, t in enumerate([*short, period])]
+    wanted += [*short, " ".join(period.split()[:50]) + " "]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [found[i].text for i in range(len(rows))] == wanted
 
 
 def test_covering_masks_miss_no_bits():
