@@ -29,9 +29,11 @@ INLINE = frozenset(
 LEAVES = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 td th tr tbody thead tfoot pre caption figcaption blockquote hr".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, and words in class, id and role, of what surrounds an article.
-CHROME = frozenset(
-    "nav aside form head title menu dialog button select template noscript "
+#: Elements that surround an article.
+CHROME = frozenset("nav aside form head title menu dialog button select template noscript".split())
+#: Words in class, id and role of what surrounds an article.
+CHROME_WORDS = frozenset(
+    "nav aside menu dialog "
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus gdpr modal navbar navigation newsletter notice overlay pagination popup promo promoted promotion recommended related "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -47,6 +49,8 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S,
 )
+#: Names that tell what an element has beside it or lacks, not what it is.
+_STATES = re.compile(r"(?<!\S)(?:\S*[-_])?(?:has|no|with|without)[-_]\S*")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -83,6 +87,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 del frame[opened[-1] :], seen[opened[-1] + 1 :]
         elif not token[4].endswith("/"):
             names = " ".join(n for names in _NAMES.findall(token[4]) for n in names).lower()
+            names = _STATES.sub("", names)
             name = ".".join([tag, *re.findall(r"[a-z]+", names)])
             nth = seen[-1][name] = seen[-1].get(name, 0) + 1
             frame.append(name if nth == 1 else f"{name}.{nth}")
@@ -92,14 +97,40 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-def surrounds(path: str) -> bool:
-    """Whether an element of the path marks what surrounds an article."""
-    inside = False
-    for node in path.split("/"):
-        names = set(node.split("."))
-        if names & CHROME or (names & OUTER and not inside):
-            return True
-        inside |= bool(names & MAIN)
+def is_main(node: str) -> bool:
+    """Whether an element within the page is marked as an article or as the main part."""
+    tag, *words = node.split(".")
+    return tag in MAIN or (tag not in ("html", "body") and not MAIN.isdisjoint(words))
+
+
+def article_path(found: list[tuple[str, str]]) -> str:
+    """Path of the article or main element that holds most of a page's text; empty if none holds half of it."""
+    sizes: dict[str, int] = {}
+    for path, text in found:
+        nodes = path.split("/")
+        for depth, node in enumerate(nodes, 1):
+            if is_main(node):
+                inner = "/".join(nodes[:depth])
+                sizes[inner] = sizes.get(inner, 0) + len(text)
+    # Of nested ones that hold the same text, the innermost is the article.
+    best = max(sizes, key=lambda p: (sizes[p], len(p)), default="")
+    return best if best and 2 * sizes[best] >= sum(len(text) for _, text in found) else ""
+
+
+def surrounds(path: str, article: str = "") -> bool:
+    """Whether an element of the path marks what surrounds an article.
+
+    The page itself and what encloses ``article``, the path of the page's
+    article, are no surroundings, whatever their class says.
+    """
+    inside, own, at = False, article.split("/"), True
+    for depth, node in enumerate(path.split("/")):
+        at = at and depth < len(own) and node == own[depth]
+        tag, *words = node.split(".")
+        if tag not in ("html", "body") and not at:
+            if tag in CHROME or not CHROME_WORDS.isdisjoint(words) or (not inside and not OUTER.isdisjoint([tag, *words])):
+                return True
+        inside |= is_main(node)
     return False
 
 
@@ -109,13 +140,14 @@ def page_text(page: str | None, template: dict[str, bool]) -> str:
     ``template`` tells for each frame path of the site whether its text varies
     between pages.  A block belongs to the innermost path that the template knows.
     """
-    placed = []
-    for path, text in blocks(page or ""):
-        if not surrounds(path):
+    placed, found = [], blocks(page or "")
+    article = article_path(found)
+    for path, text in found:
+        if not surrounds(path, article):
             slot = path
             while slot and slot not in template:
                 slot = slot.rpartition("/")[0]
-            main = any(name in MAIN for node in path.split("/") for name in node.split("."))
+            main = any(map(is_main, path.split("/")))
             placed.append((main, template.get(slot, True), text))
     if any(main for main, _, _ in placed):
         return "\n".join(text for main, _, text in placed if main)

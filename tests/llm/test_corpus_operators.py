@@ -153,6 +153,17 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+@pytest.mark.parametrize("main", ["article", "div"])
+@pytest.mark.parametrize("name", ["post-template-default single", "has-sidebar", "no-sidebar", "content-with-sidebar", "search-form"])
+def test_classes_of_what_encloses_the_article_do_not_drop_it(name, main):
+    text = "The article goes on for a while and says what it has to say."
+    inner = f'<{main}><h1 class="title">Title</h1><p>{text}</p></{main}><div class="sidebar">Links</div>'
+    pages = [f'<html class="{name}"><body class="{name}">{inner}</body></html>']
+    if main == "article" or name != "search-form":
+        pages.append(f'<html><body><div class="{name}">{inner}</div></body></html>')
+    assert [html_extraction.page_text(page, {}) for page in pages] == [f"Title\n{text}"] * len(pages)
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     rng = random.Random(5)
     unique = lambda n: "\n".join(" ".join(str(rng.random()) for _ in range(5)) for _ in range(n))
