@@ -3,13 +3,15 @@
 Pages of a site come from a template.  Elements that occur equally often on
 every page of a host have equal occurrence vectors and form a class; classes
 whose elements nest in one another are the template, and the text between them
-fills its slots.  Slots of menus, notices, adverts and the like are known by
-their elements, and slots that hold the same text everywhere belong to the
-template itself; the rest is the page's own text.
+fills its slots.  Slots and paragraphs that hold the same text everywhere belong
+to the template itself; slots whose text varies are the page's own, except those
+of menus, notices, adverts and the like, which their elements tell.  Where a site
+has too few pages to tell, the elements marked as the article decide.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
@@ -58,15 +60,16 @@ def blocks(page: str) -> list[tuple[str, str]]:
     """Text blocks of a page in order: (path of the elements that enclose it, its text).
 
     A path joins the frame elements from the outside in, each with the words of
-    its class, id and role, and its number among siblings of that name.  Character references are decoded and white space
+    its class, id and role, and its number among siblings of that name.  A
+    paragraph or item with such words ends the path.  Character references are decoded and white space
     becomes single spaces; empty blocks are left out.
     """
-    found, frame, text, at = [], [], [], 0
+    found, frame, text, at, leaf = [], [], [], 0, ""
     seen: list[dict[str, int]] = [{}]  # for each open element, how often its children's names occurred
 
     def end_block():
         if joined := " ".join("".join(text).split()):
-            found.append(("/".join(frame), joined))
+            found.append(("/".join([*frame, leaf] if leaf else frame), joined))
         text.clear()
 
     for token in _TOKEN.finditer(page):
@@ -79,16 +82,19 @@ def blocks(page: str) -> list[tuple[str, str]]:
                 text.append(" ")
             continue
         end_block()
-        if tag in LEAVES or tag in VOID:
+        if tag in VOID:
+            continue
+        names = _NAMES.findall(token[4]) if not token[2] else []
+        words = re.findall(r"[a-z]+", _STATES.sub("", " ".join(n for found_names in names for n in found_names).lower()))
+        name = ".".join([tag, *words])
+        leaf = name if tag in LEAVES and words else ""
+        if tag in LEAVES:
             continue
         if token[2]:
             opened = [i for i, node in enumerate(frame) if node.partition(".")[0] == tag]
             if opened:
                 del frame[opened[-1] :], seen[opened[-1] + 1 :]
         elif not token[4].endswith("/"):
-            names = " ".join(n for names in _NAMES.findall(token[4]) for n in names).lower()
-            names = _STATES.sub("", names)
-            name = ".".join([tag, *re.findall(r"[a-z]+", names)])
             nth = seen[-1][name] = seen[-1].get(name, 0) + 1
             frame.append(name if nth == 1 else f"{name}.{nth}")
             seen.append({})
@@ -134,24 +140,34 @@ def surrounds(path: str, article: str = "") -> bool:
     return False
 
 
-def page_text(page: str | None, template: dict[str, bool]) -> str:
+def fixed_text(path: str, text: str) -> str:
+    """What a template calls a paragraph of this text in this place."""
+    return f"{path}/#{hashlib.blake2b(text.encode('utf-8', 'replace'), digest_size=12).hexdigest()}"
+
+
+def page_text(page: str | None, template: dict[str, bool | None]) -> str:
     """The page's own text: blocks in slots that hold content, joined by line breaks.
 
     ``template`` tells for each frame path of the site whether its text varies
-    between pages.  A block belongs to the innermost path that the template knows.
+    between pages, or null if too few pages can tell.  A block belongs to the
+    innermost path that the template knows.  Of the blocks that the template
+    leaves open, those in an article or main element are taken if they hold at
+    least half of the text, and otherwise all.
     """
     placed, found = [], blocks(page or "")
     article = article_path(found)
     for path, text in found:
-        if not surrounds(path, article):
-            slot = path
-            while slot and slot not in template:
-                slot = slot.rpartition("/")[0]
-            main = any(map(is_main, path.split("/")))
-            placed.append((main, template.get(slot, True), text))
-    if any(main for main, _, _ in placed):
-        return "\n".join(text for main, _, text in placed if main)
-    return "\n".join(text for _, varies, text in placed if varies)
+        if surrounds(path, article):
+            continue
+        slot = path
+        while slot and slot not in template:
+            slot = slot.rpartition("/")[0]
+        varies = template.get(fixed_text(path, text), template.get(slot))
+        if varies is not False:
+            placed.append((varies, any(map(is_main, path.split("/"))), text))
+    unsure = [(main, len(text)) for varies, main, text in placed if varies is None]
+    marked = 2 * sum(n for main, n in unsure if main) >= sum(n for _, n in unsure)
+    return "\n".join(text for varies, main, text in placed if varies or main or not marked)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -172,6 +188,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
                     nodes = path.split("/")
                     for depth in range(1, len(nodes) + 1):
                         texts.setdefault("/".join(nodes[:depth]), []).append(text)
+                    texts.setdefault(fixed_text(path, text), [])
                 rows.append([{"path": p, "n": len(t), "words": "\n".join(t)} for p, t in texts.items() if p])
             return [rows]
 
@@ -190,7 +207,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     elements = elements.withColumn("alike", F.count("*").over(same)).withColumn("most", F.max("pages").over(host))
     valid = elements.where((F.col("pages") * 100 >= F.col("most")) & ((F.col("alike") > 1) | (F.col("pages") * 2 >= F.col("most"))))
     # The same text on most pages is the template's own; few pages cannot tell.
-    varies = (F.col("pages") < 5) | (F.col("texts") * 2 > F.col("pages"))
+    valid = valid.where(~F.contains("path", F.lit("/#")) | ((F.col("pages") >= 5) & (F.col("pages") * 2 >= F.col("most"))))
+    varies = F.when(F.col("pages") >= 5, F.col("texts") * 2 > F.col("pages"))
     return valid.groupBy("host").agg(F.collect_list(F.struct("path", varies.alias("varies"))).alias("template"))
 
 

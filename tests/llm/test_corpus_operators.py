@@ -153,6 +153,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def test_template_decides_on_pages_with_article_elements(spark):
+    page = """<html><body><div class="story"><h1>Story {n}</h1><p>The text of story {n} stands in a plain element.</p></div>
+    <article class="card">Read story {m} too</article></body></html>"""
+    notes = """<html><body><article><p>Report {n} begins.</p><p class="hint">Sign up now</p><p><span>All rights reserved</span></p>
+    <p class="advert">Buy {n}</p><p>Report {n} ends.</p></article></body></html>"""
+    fill = lambda text, n: text.replace("{n}", str(n)).replace("{m}", str(n + 1))
+    rows = [(n, f"http://a.example/{n}", fill(page, n)) for n in range(8)]
+    rows += [(n, f"http://b.example/{n}", fill(notes, n)) for n in range(8, 16)] + [(16, "http://c.example", fill(page, 16))]
+    found = by_id(html_extraction.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")), "page_id")
+    for n in [*range(8), 16]:
+        assert found[n].text.startswith(f"Story {n}\nThe text of story {n} stands in a plain element.")
+    assert [found[n].text for n in range(8, 16)] == [f"Report {n} begins.\nReport {n} ends." for n in range(8, 16)]
+
+
 @pytest.mark.parametrize("main", ["article", "div"])
 @pytest.mark.parametrize("name", ["post-template-default single", "has-sidebar", "no-sidebar", "content-with-sidebar", "search-form"])
 def test_classes_of_what_encloses_the_article_do_not_drop_it(name, main):
