@@ -3,8 +3,8 @@
 Rows with equal texts form a group that stays whole.  Groups, largest first,
 enter the shard with the least room that still takes them; a balanced tree
 holds the shards by their room.  Only large groups are placed one by one.  The
-many small ones are first summed into a fixed number of bundles, so the packing
-itself has a bounded size whatever the number of rows.
+many small ones are first summed into bundles, whose number follows from that of
+the shards, so the packing itself does not grow with the number of rows.
 """
 
 from __future__ import annotations
@@ -109,7 +109,9 @@ def shard_texts(
     A row counts the UTF-8 bytes of its text plus one; null counts as empty.
     Returns ``key``, ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's
     place in its shard, without gaps from 0.  Other columns are left out.  At
-    most twice ``bundles`` sizes reach the driver.
+    most twice ``bundles`` sizes reach the driver; with a ``capacity``, there are
+    at least 16 bundles for each shard, and more if one would not fit a shard.
+    Only equal texts that together exceed the capacity get a larger shard.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     measured = store(
@@ -123,12 +125,16 @@ def shard_texts(
     )
     groups = store(measured.groupBy("alike").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "sizes")
     total, count = groups.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    large = F.col("size") >= max(1, -(-total // bundles))
-    bundle = F.pmod("alike", F.lit(bundles))
-    units = [
-        *groups.where(large).select(F.lit(True).alias("alone"), F.col("alike").alias("unit"), "size").collect(),
-        *groups.where(~large).groupBy(F.lit(False).alias("alone"), bundle.alias("unit")).agg(F.sum("size").alias("size")).collect(),
-    ]
+    if capacity:
+        bundles = max(bundles, -(-16 * total // capacity))
+    while True:
+        large = F.col("size") >= max(1, -(-total // bundles))
+        bundle = F.pmod("alike", F.lit(bundles))
+        small = groups.where(~large).groupBy(F.lit(False).alias("alone"), bundle.alias("unit")).agg(F.sum("size").alias("size")).collect()
+        if not capacity or max((u.size for u in small), default=0) <= capacity:
+            break
+        bundles *= 2  # ends at the latest when every group stands alone
+    units = [*groups.where(large).select(F.lit(True).alias("alone"), F.col("alike").alias("unit"), "size").collect(), *small]
     units.sort()
     sizes = [u.size for u in units]
     placed = best_fit_decreasing(sizes, capacity) if capacity else even_shards(sizes, shards)

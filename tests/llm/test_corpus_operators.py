@@ -138,6 +138,17 @@ def test_shards_are_even_and_keep_equal_texts_together(documents, texts):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_no_shard_of_fitting_groups_passes_the_capacity(spark):
+    rng = random.Random(9)
+    rows = [(i, "x" * rng.randint(1, 90) + str(i)) for i in range(1500)]
+    dealt = sharding.shard_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), capacity=400, bundles=8).collect()
+    loads = {}
+    for r in dealt:
+        loads[r.shard] = loads.get(r.shard, 0) + r.size
+    assert len(dealt) == len(rows) and max(loads.values()) <= 400
+    assert len(loads) <= 1.1 * sum(loads.values()) / 400
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header>
     <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div><{main}>
