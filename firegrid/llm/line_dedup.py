@@ -150,7 +150,10 @@ def _passages(body: str, wanted: list[int]) -> list[dict]:
 
 
 def repeated_passages(rows: DataFrame) -> DataFrame:
-    """(key, own, start, stop) of stretches of ``rows`` (key, body, own) that an earlier text holds, or the text itself."""
+    """(key, own, start, stop) of stretches of ``rows`` (key, body, own) that an earlier text holds, or the text itself.
+
+    Texts are ordered by key alone, so what only different texts of one key share stays.
+    """
     added = [
         ("anchors", "array<bigint>", pa.list_(pa.int64())),
         ("size", "int", pa.int32()),
