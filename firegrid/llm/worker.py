@@ -52,6 +52,21 @@ class WordCache(dict):
             self.update(zip(new, self.compute(new)))
 
 
+def slices_of_text(batches, text: int, most: int = 4_000_000):
+    """Rows of Arrow batches as lists by column, some megabytes of text at a time.
+
+    ``text`` is the column whose characters count; a slice ends with the text that fills it.
+    """
+    for batch in batches:
+        columns = [column.to_pylist() for column in batch.columns]
+        begin = size = 0
+        for at, value in enumerate(columns[text]):
+            size += len(value or "")
+            if size >= most or at == batch.num_rows - 1:
+                yield [column[begin : at + 1] for column in columns]
+                begin, size = at + 1, 0
+
+
 def with_python_columns(df, inputs: list[str], added: list[tuple], start: Callable, rows: int = 256):
     """``df`` with columns that Python computes from others, in one pass and without a shuffle.
 
