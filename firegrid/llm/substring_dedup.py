@@ -6,6 +6,9 @@ same lowest hash travel there as one packed string, so the overlap of windows
 is sent once and not for every window.  In a bucket the windows are sorted as
 bytes, and the first of each run of equal ones names the earliest document.
 
+The strings hold frequent words as short codes, which a sample of the texts
+provides; any other word is spelt out, so equal strings still mean equal words.
+
 A string that a task has sent already is not sent again: its repeats in later
 documents are settled on the spot, so a passage that a third of all documents
 share reaches its bucket once per task.
@@ -13,8 +16,10 @@ share reaches its bucket once per task.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,8 @@ from firegrid.sources.tables import read_table
 #: Neighbouring words whose hash can name a bucket.
 _FEW = 3
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Texts whose words decide which ones get codes; this changes what is shuffled, never a result.
+_SAMPLE = 4_000
 #: Strings that a task remembers having sent.
 _REMEMBERED = 300_000
 #: Strings of one bucket that are compared in memory.
@@ -39,7 +46,25 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-def super_windows(texts_words: list[list[bytes]], words: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+# White space cannot occur in a word: a space begins one that is spelt out, the other kinds begin a code of three bytes.
+_CODES = [bytes([lead, i >> 8, i & 255]) for lead in b"\t\n" for i in range(65_536)]
+_CODED_WORD = re.compile(rb"[\t\n]..| [^\t-\r ]*", re.DOTALL)
+
+
+def frequent_words(bodies: DataFrame) -> dict[bytes, bytes]:
+    """Codes of the most frequent words in some of the texts."""
+
+    def count(batches):
+        for batch in batches:
+            words = Counter(chain.from_iterable(map(split_words, batch.column(0).to_pylist())))
+            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], names=["word", "n"])
+
+    counted = bodies.limit(_SAMPLE).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    most = counted.orderBy(F.desc("n"), "word").limit(len(_CODES)).collect()
+    return {bytes(row.word): code for row, code in zip(most, _CODES)}
+
+
+def super_windows(texts_words: list[list[bytes]], words: int, codes: dict[bytes, bytes]) -> Iterator[tuple[int, int, int, int, bytes]]:
     """(text, first word, windows, bucket, packed words) of each run of windows with one lowest hash."""
     from xxhash import xxh3_64_intdigest
 
@@ -61,22 +86,23 @@ def super_windows(texts_words: list[list[bytes]], words: int) -> Iterator[tuple[
     ends = np.append(cuts[1:], len(lowest))
     kept = inside[cuts]
     cuts, ends = cuts[kept], ends[kept]
-    places = owner[cuts], cuts - offset[owner[cuts]], ends - cuts, lowest[cuts].view(np.int64)
+    places = owner[cuts], cuts - offset[owner[cuts]], ends - cuts, (lowest[cuts] >> np.uint64(24)).view(np.int64)
+    coded = [codes.get(word) or b" " + word for word in flat]
     for a, b, text, start, count, bucket in zip(cuts.tolist(), ends.tolist(), *(p.tolist() for p in places)):
-        yield text, start, count, bucket, b" ".join(flat[a : b + words - 1])
+        yield text, start, count, bucket, b"".join(coded[a : b + words - 1])
 
 
-def _send(words: int):
+def _send(words: int, codes: dict[bytes, bytes]):
     """Task that turns (key, own, body) into packed strings, and into windows known to be repeats (without a string)."""
     names = "bucket", "key", "own", "start", "windows", "packed"
-    kinds = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
+    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()
 
     def run(batches):
         sent: dict[bytes, int] = {}
         for keys, owns, bodies in slices_of_text(batches, text=2):
             order = sorted(range(len(keys)), key=keys.__getitem__)  # earlier documents first
             rows: list[list] = []
-            for at, start, count, bucket, packed in super_windows([split_words(bodies[i]) for i in order], words):
+            for at, start, count, bucket, packed in super_windows([split_words(bodies[i]) for i in order], words, codes):
                 key = keys[order[at]]
                 if sent.get(packed, key) < key:
                     last = rows[-1] if rows else None
@@ -86,7 +112,7 @@ def _send(words: int):
                     packed = None
                 else:
                     sent[packed] = key
-                rows.append([bucket, key, owns[order[at]], start, count, packed])
+                rows.append([bucket, key, owns[order[at]], start, 0 if packed else count, packed])
             if len(sent) > _REMEMBERED:
                 sent.clear()
             for at in range(0, len(rows), 50_000):
@@ -116,13 +142,8 @@ def _buckets(batches) -> Iterator[tuple[list[tuple], bool]]:
 
 def windows_of(packed: bytes, words: int) -> list[bytes]:
     """Every window of a packed string."""
-    parts = packed.split(b" ")
-    ends, at = [], -1
-    for part in parts:
-        at += 1 + len(part)
-        ends.append(at)
-    starts = [0, *(e + 1 for e in ends[:-1])]
-    return [packed[a:b] for a, b in zip(starts, ends[words - 1 :])]
+    at = list(accumulate(map(len, _CODED_WORD.findall(packed)), initial=0))
+    return [packed[a:b] for a, b in zip(at, at[words:])]
 
 
 def _compare(words: int):
@@ -132,7 +153,7 @@ def _compare(words: int):
     their string, to be compared by Spark.
     """
     names = "key", "own", "start", "windows", "packed"
-    kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
+    kinds = pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()
 
     def repeats(rows: list[tuple]) -> Iterator[tuple]:
         windows = [(w, row[1], i, at) for i, row in enumerate(rows) for at, w in enumerate(windows_of(row[5], words))]
@@ -171,10 +192,11 @@ def _compare(words: int):
 
 def repeated_windows(rows: DataFrame, words: int) -> DataFrame:
     """(key, own, start, windows): runs of windows of ``rows`` (key, own, body) that a smaller key holds as well."""
-    schema = "bucket bigint, key bigint, own bigint, start int, windows int, packed binary"
-    sent = rows.where("key is not null and body is not null").mapInArrow(_send(words), schema)
+    schema = "bucket bigint, key bigint, own int, start int, windows int, packed binary"
+    codes = frequent_words(rows.select("body"))
+    sent = rows.where("key is not null and body is not null").mapInArrow(_send(words, codes), schema)
     dealt = sent.repartition("bucket").sortWithinPartitions("bucket", "key")
-    found = store(dealt.mapInArrow(_compare(words), "key bigint, own bigint, start int, windows int, packed binary"), "windows")
+    found = store(dealt.mapInArrow(_compare(words), "key bigint, own int, start int, windows int, packed binary"), "windows")
     single = found.where("packed is not null")
     first = single.groupBy("packed").agg(F.min("key").alias("first"))
     late = single.join(first, "packed").where("key > first")
@@ -192,11 +214,11 @@ def remove_repeated_windows(texts: DataFrame, words: int = 13, key: str = "doc_i
     stay whole and count for no other row.  Columns that have an added name
     are replaced.
     """
-    rows = texts.select(F.col(key).cast("bigint").alias("key"), F.xxhash64(text).alias("own"), F.col(text).alias("body"))
+    rows = texts.select(F.col(key).cast("bigint").alias("key"), F.hash(text).alias("own"), F.col(text).alias("body"))
     runs = F.collect_list(F.struct("start", "windows")).alias("_runs")
     found = repeated_windows(rows, words).groupBy(F.col("key").alias("_key"), F.col("own").alias("_own")).agg(runs)
     base = texts.drop("kept_text", "n_words", "n_removed")
-    joined = base.join(found, (base[key] == F.col("_key")) & (F.xxhash64(base[text]) == F.col("_own")), "left")
+    joined = base.join(found, (base[key] == F.col("_key")) & (F.hash(base[text]) == F.col("_own")), "left")
 
     def start():
         def rest(body: str | None, runs: list[dict] | None) -> tuple[str, int, int]:
