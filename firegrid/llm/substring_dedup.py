@@ -46,9 +46,10 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-# White space cannot occur in a word: a space begins one that is spelt out, the other kinds begin a code of three bytes.
-_CODES = [bytes([lead, i >> 8, i & 255]) for lead in b"\t\n" for i in range(65_536)]
-_CODED_WORD = re.compile(rb"[\t\n]..| [^\t-\r ]*", re.DOTALL)
+# White space cannot occur in a word: a space begins one that is spelt out, the other kinds begin a code of two or three bytes.
+_CODES = [bytes([lead, i]) for lead in b"\v\f\r" for i in range(256)]
+_CODES += [bytes([lead, i >> 8, i & 255]) for lead in b"\t\n" for i in range(65_536)]
+_CODED_WORD = re.compile(rb"[\v\f\r].|[\t\n]..| [^\t-\r ]*", re.DOTALL)
 
 
 def frequent_words(bodies: DataFrame) -> dict[bytes, bytes]:
@@ -203,6 +204,18 @@ def repeated_windows(rows: DataFrame, words: int) -> DataFrame:
     return found.where("packed is null").drop("packed").unionByName(late.select("key", "own", "start", "windows"))
 
 
+def merged_stretches(runs: list[dict], words: int) -> list[dict]:
+    """Stretches of words that runs of windows cover, in order and apart."""
+    out: list[dict] = []
+    for run in sorted(runs, key=lambda run: run["start"]):
+        stop = run["start"] + run["windows"] + words - 1
+        if out and run["start"] <= out[-1]["stop"]:
+            out[-1]["stop"] = max(out[-1]["stop"], stop)
+        else:
+            out.append({"start": run["start"], "stop": stop})
+    return out
+
+
 def remove_repeated_windows(texts: DataFrame, words: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``kept_text``, ``n_words`` and ``n_removed`` to every row of ``texts``.
 
@@ -215,27 +228,27 @@ def remove_repeated_windows(texts: DataFrame, words: int = 13, key: str = "doc_i
     are replaced.
     """
     rows = texts.select(F.col(key).cast("bigint").alias("key"), F.hash(text).alias("own"), F.col(text).alias("body"))
-    runs = F.collect_list(F.struct("start", "windows")).alias("_runs")
-    found = repeated_windows(rows, words).groupBy(F.col("key").alias("_key"), F.col("own").alias("_own")).agg(runs)
+    runs = repeated_windows(rows, words).groupBy(F.col("key").alias("_key"), F.col("own").alias("_own"))
+    runs = runs.agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    added = [("_gone", "array<struct<start:int,stop:int>>", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))]
+    merge = lambda: lambda found: [[merged_stretches(r, words) for r in found]]
+    # Stored, so that its size decides how the texts meet it: few stretches are no reason to shuffle all texts.
+    found = store(with_python_columns(runs, ["runs"], added, merge).drop("runs"), "stretches")
     base = texts.drop("kept_text", "n_words", "n_removed")
     joined = base.join(found, (base[key] == F.col("_key")) & (F.hash(base[text]) == F.col("_own")), "left")
 
     def start():
-        def rest(body: str | None, runs: list[dict] | None) -> tuple[str, int, int]:
+        def rest(body: str | None, gone: list[dict] | None) -> tuple[str, int, int]:
             parts = split_words(body)
-            gone = np.zeros(len(parts) + 1, np.int32)
-            for run in runs or []:
-                gone[run["start"]] += 1
-                gone[run["start"] + run["windows"] + words - 1] -= 1
-            left = parts
-            if runs:
-                left = [parts[i] for i in np.flatnonzero(np.cumsum(gone[:-1]) == 0).tolist()]
+            ends = [0, *(g["stop"] for g in gone or [])]
+            left = [parts[a:b] for a, b in zip(ends, [*(g["start"] for g in gone or []), len(parts)])]
+            left = list(chain.from_iterable(left))
             return b" ".join(left).decode(), len(parts), len(parts) - len(left)
 
         return lambda bodies, found: list(zip(*map(rest, bodies, found)))
 
     added = [("kept_text", "string", pa.string()), ("n_words", "bigint", pa.int64()), ("n_removed", "bigint", pa.int64())]
-    return with_python_columns(joined, [text, "_runs"], added, start).drop("_key", "_own", "_runs")
+    return with_python_columns(joined, [text, "_gone"], added, start).drop("_key", "_own", "_gone")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
