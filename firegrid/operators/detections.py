@@ -81,10 +81,18 @@ def failed_check(fire_rows: DataFrame) -> DataFrame:
     return _with_reason(_parsed(fire_rows)).drop("_lat", "_lon", "_day", "_frp")
 
 
-def quarantine_rows(fire_rows: DataFrame) -> DataFrame:
-    """Rows that fail validation, with the reason and the offending raw text."""
-    return failed_check(fire_rows).where(F.col("reason").isNotNull()).select(
-        "object_key", "line_no", "reason", "raw_value"
+def checked_detections(fire_rows: DataFrame) -> DataFrame:
+    """Every raw row once: typed, and with ``reason`` and ``raw_value`` of the first check it fails (null if none)."""
+    return _with_reason(_parsed(fire_rows)).select(
+        "object_key",
+        "line_no",
+        region_of_key("object_key").alias("region"),
+        F.col("_lat").alias("latitude"),
+        F.col("_lon").alias("longitude"),
+        F.col("_day").alias("acq_date"),
+        F.col("_frp").alias("frp"),
+        "reason",
+        "raw_value",
     )
 
 

@@ -110,6 +110,35 @@ def weather_manifest(
     return regions.select("region", url.alias("url"), key.alias("object_key"))
 
 
+def missing_weather_manifest(
+    activity: DataFrame,
+    days: DataFrame,
+    start: _dt.date = STUDY_START,
+    end: _dt.date = STUDY_END,
+    variables: Sequence[str] = tuple(source for source, _ in WEATHER_VARIABLES),
+    base_url: str = WEATHER_API_BASE,
+) -> DataFrame:
+    """One weather request per cell and calendar year with fire days that have no weather.
+
+    ``fire_days`` counts these days.  ``activity`` has one row per cell-day;
+    positions off the globe and days outside the period are passed over.  The
+    request covers the year as far as the period goes.
+    """
+    on = ["region", "grid_lat", "grid_lon", "date"]
+    known = F.col("region").isNotNull() & F.col("grid_lat").between(-90, 90) & F.col("grid_lon").between(-180, 180)
+    lacking = activity.where(known & F.col("date").between(F.lit(start), F.lit(end))).join(days.select(*on), on, "left_anti")
+    years = lacking.groupBy("region", "grid_lat", "grid_lon", F.year("date").alias("year")).agg(F.count("date").alias("fire_days"))
+    first = F.greatest(F.make_date("year", F.lit(1), F.lit(1)), F.lit(start)).cast("string")
+    last = F.least(F.make_date("year", F.lit(12), F.lit(31)), F.lit(end)).cast("string")
+    # Adding zero turns a negative zero into a plain one.
+    lat, lon = (F.format_string("%.2f", F.col(c) + F.lit(0.0)) for c in ("grid_lat", "grid_lon"))
+    place = F.concat(F.lit(f"{base_url}?latitude="), lat, F.lit("&longitude="), lon)
+    period = F.concat(F.lit("&start_date="), first, F.lit("&end_date="), last)
+    url = F.concat(place, period, F.lit(f"&daily={','.join(variables)}&timezone=auto"))
+    key = F.format_string("weather/%s/p%s_%s/%s_to_%s.json", "region", lat, lon, first, last)
+    return years.select("region", "grid_lat", "grid_lon", "year", "fire_days", url.alias("url"), key.alias("object_key"))
+
+
 def pending_requests(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Requests whose object key is not stored yet (exact, case-sensitive match)."""
     return manifest.join(listing.select("object_key"), "object_key", "left_anti")

@@ -7,6 +7,7 @@ lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firegrid.operators import activity as activity_ops
 from firegrid.operators import detections as detection_ops
@@ -15,7 +16,7 @@ from firegrid.operators import quality as quality_ops
 from firegrid.operators import stats as stat_ops
 from firegrid.operators import temporal as temporal_ops
 from firegrid.operators.regions import region_catalog
-from firegrid.session import store
+from firegrid.session import run_dir, store
 from firegrid.sources.tables import read_fire_rows, read_regions
 
 
@@ -51,9 +52,24 @@ def select_detections(spark: SparkSession, root: str) -> DataFrame:
     return detection_ops.select_detections(_typed(spark, root), region_catalog(read_regions(spark, root)))
 
 
-def quarantine_detection_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw lines that fail validation, with the first failing check."""
-    return detection_ops.quarantine_rows(read_fire_rows(spark, root))
+def set_aside_failing_rows(spark: SparkSession, fire_rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Check every row once and store it as failing or passing; returns the quarantine table and the typed rows that pass.
+
+    Both are folders of one table, written in one pass: together they hold
+    every row of the input.
+    """
+    checked = detection_ops.checked_detections(fire_rows)
+    state = F.when(F.col("reason").isNull(), "passing").otherwise("quarantined").alias("state")
+    checked.select("*", state).write.mode("errorifexists").partitionBy("state").parquet(folder)
+    stored = spark.read.parquet(folder)
+    quarantined = stored.where("state = 'quarantined'").select("object_key", "line_no", "reason", "raw_value")
+    return quarantined, stored.where("state = 'passing'").select(*detection_ops.TYPED_COLUMNS)
+
+
+def quarantine_detection_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The quarantine table: lines that fail validation, with the reason and the raw text."""
+    folder = folder or run_dir(spark, "checked-detections")
+    return set_aside_failing_rows(spark, read_fire_rows(spark, root), folder)[0]
 
 
 def validated_detections(spark: SparkSession, root: str) -> DataFrame:

@@ -10,16 +10,24 @@ a transport and lands the good bodies.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firegrid.config import STUDY_END, STUDY_START
 from firegrid.functions.parsing import region_of_key
 from firegrid.functions.text import utf8_length
 from firegrid.operators import ingest as ingest_ops
+from firegrid.operators.activity import cell_day_activity
+from firegrid.operators.detections import detection_cells, typed_detections
 from firegrid.operators.regions import region_catalog as parse_catalog
-from firegrid.session import run_dir
+from firegrid.operators.weather import weather_days
+from firegrid.session import run_dir, store
+from firegrid.sources.http import Transport, fetch_payloads
 from firegrid.sources.landing import land_payloads
-from firegrid.sources.tables import read_fetch_responses, read_object_listing, read_regions
+from firegrid.sources.raw_files import list_stored_objects, read_weather_json
+from firegrid.sources.tables import read_fetch_responses, read_fire_rows, read_object_listing, read_regions, read_weather_docs
 
 
 def region_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +50,12 @@ def weather_manifest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_ops.weather_manifest(read_regions(spark, root))
 
 
+def missing_weather_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One weather request per cell and year with fire days that have no weather."""
+    activity = cell_day_activity(detection_cells(typed_detections(read_fire_rows(spark, root))))
+    return ingest_ops.missing_weather_manifest(activity, weather_days(read_weather_docs(spark, root)))
+
+
 def pending_detection_requests(spark: SparkSession, root: str) -> DataFrame:
     """Detection requests whose object is not stored yet."""
     manifest = ingest_ops.detection_manifest(read_regions(spark, root))
@@ -131,35 +145,55 @@ def weather_ingest_run(spark: SparkSession, root: str, landing_root: str | None
     )
 
 
+def fetch_and_store(spark: SparkSession, requests: DataFrame, landing_root: str, transport: Transport, parallelism: int = 8) -> DataFrame:
+    """Send each request once, store the good bodies at their keys, and report per request.
+
+    The report has status, whether the body looks like an error, its excerpt,
+    and ``stored``.  Requests without a good answer leave nothing in the store,
+    so a plan made from the store holds them again.
+    """
+    run = run_dir(spark, "downloads")
+    # The responses are saved before anything reads them twice.
+    fetch_payloads(requests, transport, parallelism).write.mode("errorifexists").parquet(f"{run}/responses")
+    responses = ingest_ops.flag_error_payloads(spark.read.parquet(f"{run}/responses"))
+    good = responses.where((F.col("status") == 200) & ~F.col("is_error"))
+    report = land_chosen(spark, good.select("object_key", "body"), landing_root, f"{run}/landing_report")
+    return responses.join(report.select("object_key", "written"), "object_key", "left").select(
+        "region", "url", "object_key", "status", "is_error", "error_excerpt", F.coalesce("written", F.lit(False)).alias("stored")
+    )
+
+
 def download_detections(
     spark: SparkSession,
     regions: DataFrame,
     landing_root: str,
-    transport,
+    transport: Transport,
     parallelism: int = 8,
-    start=None,
-    end=None,
+    start: dt.date = STUDY_START,
+    end: dt.date = STUDY_END,
 ) -> DataFrame:
     """Live incremental detection download into ``landing_root``.
 
     Lists what is stored once, fetches only pending windows (at most
     ``parallelism`` requests at a time, through ``transport``), stores each
     good body at its key and leaves failures unstored, so a rerun fetches
-    only the windows still missing.  Returns one row per fetched window with
-    its status and whether it was stored.
+    only the windows still missing.  Returns the report of ``fetch_and_store``.
     """
-    from firegrid.config import STUDY_END, STUDY_START
-    from firegrid.sources.http import fetch_payloads
-    from firegrid.sources.raw_files import list_stored_objects
-
-    manifest = ingest_ops.detection_manifest(regions, start or STUDY_START, end or STUDY_END)
+    manifest = ingest_ops.detection_manifest(regions, start, end)
     pending = ingest_ops.pending_requests(manifest, list_stored_objects(spark, landing_root, "detections"))
-    run = run_dir(spark, "detection-downloads")
-    # Each request is made once: the responses are saved before anything reads them twice.
-    fetch_payloads(pending, transport, parallelism).write.mode("errorifexists").parquet(f"{run}/responses")
-    responses = spark.read.parquet(f"{run}/responses")
-    good = ingest_ops.flag_error_payloads(responses).where((F.col("status") == 200) & ~F.col("is_error"))
-    report = land_chosen(spark, good.select("object_key", "body"), landing_root, f"{run}/landing_report")
-    return responses.join(report.select("object_key", "written"), "object_key", "left").select(
-        "region", "object_key", "status", F.coalesce("written", F.lit(False)).alias("stored")
-    )
+    return fetch_and_store(spark, pending, landing_root, transport, parallelism)
+
+
+def download_missing_weather(
+    spark: SparkSession, fire_rows: DataFrame, weather_docs: DataFrame, landing_root: str, transport: Transport, parallelism: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Download the weather that fire days lack: the plan made before any answer, and the report of the requests.
+
+    The plan comes from the fire days and the weather known so far, in
+    ``weather_docs`` and in documents already under ``landing_root``; a rerun
+    therefore asks again only for what failed or brought no usable days.
+    """
+    activity = cell_day_activity(detection_cells(typed_detections(fire_rows)))
+    days = weather_days(weather_docs).unionByName(weather_days(read_weather_json(spark, landing_root)))
+    plan = store(ingest_ops.missing_weather_manifest(activity, days), "weather-plan")
+    return plan, fetch_and_store(spark, plan, landing_root, transport, parallelism)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from firegrid.plans.sql_terms import CATALOG_CTE, WINDOWS_CTE, segment
+from firegrid.plans.sql_terms import CATALOG_CTE, FACT_CTES, WINDOWS_CTE, segment
 
 REGION_CATALOG_SQL = "WITH " + CATALOG_CTE + "\nSELECT * FROM catalog"
 
@@ -108,3 +108,25 @@ LATEST_RESPONSE_SQL = """SELECT object_key, arg_max(request_id, (fetched_at, req
        arg_max(status, (fetched_at, request_id)) AS status, max(fetched_at) AS fetched_at,
        count(*)::BIGINT AS attempts
 FROM fetch_responses GROUP BY object_key"""
+
+MISSING_WEATHER_PLAN_SQL = (
+    FACT_CTES
+    + """, lacking AS (
+  SELECT region, grid_lat + 0.0 AS grid_lat, grid_lon + 0.0 AS grid_lon, year(date)::INTEGER AS year, count(*)::BIGINT AS fire_days
+  FROM activity a
+  WHERE region IS NOT NULL AND grid_lat BETWEEN -90 AND 90 AND grid_lon BETWEEN -180 AND 180
+    AND date BETWEEN DATE '2013-01-01' AND DATE '2025-03-31'
+    AND NOT EXISTS (SELECT 1 FROM wdays w WHERE w.region = a.region AND w.grid_lat = a.grid_lat
+                    AND w.grid_lon = a.grid_lon AND w.date = a.date)
+  GROUP BY ALL),
+named AS (
+  SELECT *, printf('%.2f', grid_lat) AS lat, printf('%.2f', grid_lon) AS lon, year || '-01-01' AS first,
+         CASE WHEN year = 2025 THEN '2025-03-31' ELSE year || '-12-31' END AS last
+  FROM lacking)
+SELECT region, grid_lat, grid_lon, year, fire_days,
+       'https://wx-archive.example.invalid/v1/archive?latitude=' || lat || '&longitude=' || lon || '&start_date=' || first
+         || '&end_date=' || last || '&daily=temperature_2m_max,temperature_2m_min,precipitation_sum,windspeed_10m_max,'
+         || 'relative_humidity_2m_mean&timezone=auto' AS url,
+       'weather/' || region || '/p' || lat || '_' || lon || '/' || first || '_to_' || last || '.json' AS object_key
+FROM named"""
+)

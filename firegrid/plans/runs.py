@@ -15,14 +15,18 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firegrid.functions.parsing import region_of_key
 from firegrid.operators import model as model_ops
 from firegrid.operators import stats as stat_ops
-from firegrid.operators.ingest import detection_manifest, pending_requests
+from firegrid.operators.facts import build_facts
+from firegrid.operators.ingest import choose_landed
 from firegrid.plans import ingest_jobs
 from firegrid.plans.fact_table import read_fact_table, refresh_facts
-from firegrid.operators.facts import build_facts
 from firegrid.session import run_dir
-from firegrid.sources.tables import read_fetch_responses, read_fire_rows, read_object_listing, read_regions, read_weather_docs
+from firegrid.sources.raw_files import detection_headers, read_detection_csv, read_weather_json
+from firegrid.sources.schemas import DETECTION_USED_COLUMNS
+from firegrid.sources.tables import read_fetch_responses, read_fire_rows, read_regions, read_weather_docs
+from firegrid.sources.versions import complete_versions, next_version
 
 REPORT_SCHEMA = "stage string, status string, rows bigint, seconds double, message string"
 
@@ -59,21 +63,67 @@ def fact_analyses(spark: SparkSession, root: str, output: str | None = None) ->
     return spark.createDataFrame(rows, "analysis string, path string, rows bigint")
 
 
-def fetch_recorded_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Pending detection requests answered from the recorded download log.
+def store_downloads(spark: SparkSession, responses: DataFrame, folder: str) -> DataFrame:
+    """Store the body that each key ends up with under ``folder`` and return the report of the writes."""
+    reports = f"{folder}/reports"
+    report = next_version(complete_versions(spark, reports), reports)
+    return ingest_jobs.land_chosen(spark, choose_landed(responses), f"{folder}/objects", report)
+
 
-    Stands in for ``sources.http.fetch_payloads`` where the service cannot
-    be reached: each pending request gets the status and body of its latest
-    recorded attempt (null when it was never attempted or got no answer).
+def stored_contents(spark: SparkSession, fire_rows: DataFrame, weather_docs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Detection lines and weather documents of the whole store, new objects included.
+
+    ``fire_rows`` and ``weather_docs`` hold what was stored before.  An object
+    under ``folder`` takes the place of an older one with its key, also if it
+    holds no readable file.
+    """
+    objects, reports = f"{folder}/objects", complete_versions(spark, f"{folder}/reports")
+    lines = fire_rows.select("object_key", *DETECTION_USED_COLUMNS)
+    docs = weather_docs.dropDuplicates(["object_key"])
+    if reports:
+        new = spark.read.parquet(*reports).where("written").select("object_key").distinct()
+        lines, docs = (old.join(new, "object_key", "left_anti") for old in (lines, docs))
+        read = read_detection_csv(spark, objects, columns=DETECTION_USED_COLUMNS, skip_unreadable=True)
+        lines = lines.unionByName(read.drop("line_no"))
+        docs = docs.unionByName(read_weather_json(spark, objects))
+    return lines.withColumn("line_no", F.lit(None).cast("bigint")), docs
+
+
+def unreadable_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of stored bodies that hold no readable file, with the reason."""
+    headers = detection_headers(spark, f"{folder}/objects")
+    names = F.transform(F.split("header", ","), lambda name: F.trim(F.translate(name, '"', "")))
+    lacking = headers.where(~F.forall(F.array(*map(F.lit, DETECTION_USED_COLUMNS)), lambda name: F.array_contains(names, name)))
+    docs = read_weather_json(spark, f"{folder}/objects").where("daily IS NULL AND error IS NULL")
+    key = F.regexp_extract("path", ".*/(detections/.+)$", 1).alias("object_key")
+    return lacking.select(key, F.lit("header lacks columns").alias("reason")).union(docs.select("object_key", F.lit("no daily series")))
+
+
+def rebuild_from_store(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Replace the fact table under ``folder`` with the facts of the whole store; rows per region."""
+    lines, docs = stored_contents(spark, read_fire_rows(spark, root), read_weather_docs(spark, root), folder)
+    return refresh_facts(spark, build_facts(lines, docs), f"{folder}/facts")
+
+
+def download_to_facts_run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the latest downloads, rebuild the facts from everything stored, and report per region.
+
+    ``folder`` holds the new objects, the fact table and a table of stored
+    bodies without a readable file (``unreadable``).  Every step can be
+    repeated: objects and table are replaced, never added to.  Per region:
+    bodies stored by this run, detection lines in the store, and facts.
     """
-    pending = pending_requests(detection_manifest(read_regions(spark, root)), read_object_listing(spark, root))
-    latest = (
-        read_fetch_responses(spark, root)
-        .groupBy("object_key")
-        .agg(F.max(F.struct("fetched_at", "request_id", "status", "body")).alias("last"))
-        .select("object_key", "last.status", "last.body")
-    )
-    return pending.join(latest, "object_key", "left").select("region", "url", "object_key", "status", "body")
+    folder = folder or run_dir(spark, "download-to-facts")
+    report = store_downloads(spark, read_fetch_responses(spark, root), folder)
+    bad = next_version(complete_versions(spark, f"{folder}/unreadable"), f"{folder}/unreadable")
+    unreadable_objects(spark, folder).write.mode("errorifexists").parquet(bad)
+    facts = rebuild_from_store(spark, root, folder)
+    lines, _ = stored_contents(spark, read_fire_rows(spark, root), read_weather_docs(spark, root), folder)
+    by_region = lambda df, name: df.groupBy(region_of_key("object_key").alias("region")).agg(F.count("object_key").alias(name))
+    regions = read_regions(spark, root).select("region").distinct()
+    joined = regions.join(by_region(report.where("written"), "new_objects"), "region", "left")
+    joined = joined.join(by_region(lines, "detections"), "region", "left").join(facts, "region", "left")
+    return joined.select("region", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("new_objects", "detections", "fact_count")))
 
 
 def _stage_log(spark: SparkSession, folder: str) -> set[str]:
@@ -88,35 +138,32 @@ def _stage_log(spark: SparkSession, folder: str) -> set[str]:
 def end_to_end_run(spark: SparkSession, root: str, folder: str | None = None, fail_stage: str | None = None) -> DataFrame:
     """Download, transform and verify in order; stop at the first failed stage.
 
+    The facts come from the whole store, the objects just downloaded included.
     ``folder`` holds the landed objects, the fact table and the stage log;
     rerunning with the same folder skips finished stages.  ``fail_stage``
     makes the named stage fail, to exercise a stop and a rerun.
     """
     folder = folder or run_dir(spark, "end-to-end")
     finished = _stage_log(spark, folder)
-    table = f"{folder}/facts"
-
-    def download_detections():
-        return ingest_jobs.detection_ingest_run(spark, root, f"{folder}/objects/detections-{int(time.time() * 1000)}").count()
 
-    def download_weather():
-        return ingest_jobs.weather_ingest_run(spark, root, f"{folder}/objects/weather-{int(time.time() * 1000)}").count()
+    def download(prefix: str) -> int:
+        responses = read_fetch_responses(spark, root).where(F.col("object_key").startswith(prefix))
+        return store_downloads(spark, responses, folder).where("written").count()
 
     def transform():
-        facts = build_facts(read_fire_rows(spark, root), read_weather_docs(spark, root))
-        counts = refresh_facts(spark, facts, table)
+        counts = rebuild_from_store(spark, root, folder)
         return counts.agg(F.coalesce(F.sum("fact_count"), F.lit(0))).first()[0]
 
     def verify():
-        stored = read_fact_table(spark, table)
+        stored = read_fact_table(spark, f"{folder}/facts")
         counts = stat_ops.region_counts(stored, read_regions(spark, root))
         if stored.where(F.col("detection_count") < 1).limit(1).count():
             raise AssertionError("a fact has no detections")
         return counts.agg(F.sum("fact_count")).first()[0]
 
     stages = [
-        ("download_detections", download_detections),
-        ("download_weather", download_weather),
+        ("download_detections", lambda: download("detections/")),
+        ("download_weather", lambda: download("weather/")),
         ("transform", transform),
         ("verify", verify),
     ]

@@ -43,31 +43,35 @@ class UrllibTransport:
             return None, None
 
 
+#: Characters of bodies that a task holds before it passes them on.
+_HELD_CHARS = 4_000_000
+
+
 def fetch_payloads(manifest: DataFrame, transport: Transport, parallelism: int = 8) -> DataFrame:
     """Add ``status`` and ``body`` to each manifest row (region, url, object_key).
 
     A request that gets no answer has null status and body.  The result is
     lazy and each evaluation fetches again, so evaluate it once (save it).
+    Bodies are passed on every few megabytes, not once per batch of requests.
     """
 
     def fetch(batches):
         import pandas as pd
 
+        def frame(rows: list[tuple]):
+            return pd.DataFrame(rows, columns=PAYLOAD_SCHEMA.names).astype({"status": "Int32"})
+
         for batch in batches:
-            statuses, bodies = [], []
-            for url in batch["url"]:
-                status, body = transport(url)
-                statuses.append(status)
-                bodies.append(body)
-            yield pd.DataFrame(
-                {
-                    "region": batch["region"],
-                    "url": batch["url"],
-                    "object_key": batch["object_key"],
-                    "status": pd.array(statuses, dtype="Int32"),
-                    "body": bodies,
-                }
-            )
+            rows, held = [], 0
+            for request in batch.itertuples(index=False):
+                status, body = transport(request.url)
+                rows.append((request.region, request.url, request.object_key, status, body))
+                held += len(body or "")
+                if held >= _HELD_CHARS:
+                    yield frame(rows)
+                    rows, held = [], 0
+            if rows:
+                yield frame(rows)
 
     return (
         manifest.select("region", "url", "object_key")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from firegrid.operators.ingest import choose_landed
 from firegrid.plans.ingest_jobs import detection_ingest_run, weather_ingest_run
-from firegrid.plans.runs import end_to_end_run, fact_analyses
-from firegrid.sources.tables import read_fetch_responses
+from firegrid.plans.detection_jobs import set_aside_failing_rows
+from firegrid.plans.fact_table import read_fact_table
+from firegrid.plans.ingest_jobs import download_missing_weather
+from firegrid.plans.runs import download_to_facts_run, end_to_end_run, fact_analyses, stored_contents, store_downloads
+from firegrid.sources.tables import read_fetch_responses, read_fire_rows, read_weather_docs
 
 
 def test_a_stopped_run_resumes_where_it_stopped(spark, small, tmp_path):
@@ -51,3 +55,77 @@ def test_ingest_runs_store_the_chosen_bodies_verbatim(spark, small, tmp_path):
     for row in chosen.collect():
         assert _stored(weather_root, row["object_key"]) == row["body"]
     assert weather.where("landed").count() == chosen.count()
+
+
+# Responses made up for the tests: a new detection, its weather, and bodies that hold no readable file.
+WEATHER = (
+    '{"latitude":%s,"longitude":%s,"daily":{"time":["%s"],"temperature_2m_max":[30.0],"temperature_2m_min":[15.0],'
+    '"precipitation_sum":[0.0],"windspeed_10m_max":[10.0],"relative_humidity_2m_mean":[40]}}'
+)
+BODIES = {
+    "detections/new/2020-01-01.csv": "frp,latitude,longitude,acq_date\n7.5,10.0,20.0,2020-01-02\n",
+    "detections/new/2020-01-06.csv": "<html>busy</html>\n",
+    "weather/new/2020-01-01_to_2020-12-31.json": WEATHER % ("10.01", "19.99", "2020-01-02"),
+    "weather/new/2021-01-01_to_2021-12-31.json": "busy",
+}
+
+
+def _study_with_responses(spark, small, folder) -> str:
+    """A study folder whose only downloads are the bodies above."""
+    shutil.copytree(small, folder)
+    rows = [(i, "new", "https://example.invalid", key, 200, body) for i, (key, body) in enumerate(BODIES.items())]
+    responses = spark.createDataFrame(rows, "request_id bigint, region string, url string, object_key string, status int, body string")
+    responses.withColumn("fetched_at", F.current_timestamp()).write.mode("overwrite").parquet(f"{folder}/fetch_responses.parquet")
+    regions = spark.read.parquet(f"{small}/regions.parquet").union(spark.createDataFrame([("new", "19,9,21,11", 10.0, 20.0)]))
+    regions.write.mode("overwrite").parquet(f"{folder}/regions.parquet")
+    return folder
+
+
+def test_a_new_detection_reaches_the_fact_table(spark, small, tmp_path):
+    study, run = _study_with_responses(spark, small, str(tmp_path / "study")), str(tmp_path / "run")
+    for _ in range(2):
+        found = {r.region: tuple(r)[1:] for r in download_to_facts_run(spark, study, run).collect()}
+        assert found["new"] == (4, 1, 1)
+    assert sum(lines for _, lines, _ in found.values()) == read_fire_rows(spark, small).count() + 1
+    (fact,) = read_fact_table(spark, f"{run}/facts").where("region = 'new'").collect()
+    assert (fact.grid_lat, fact.grid_lon, fact.detection_count, fact.total_frp, fact.temp_max) == (10.0, 20.0, 1, 7.5, 30.0)
+    bad = spark.read.parquet(f"{run}/unreadable/*").select("object_key").distinct().collect()
+    assert {r.object_key for r in bad} == {"detections/new/2020-01-06.csv", "weather/new/2021-01-01_to_2021-12-31.json"}
+    stages = {r.stage: r.rows for r in end_to_end_run(spark, study, str(tmp_path / "staged")).collect()}
+    assert stages["download_detections"] == stages["download_weather"] == 2 and stages["transform"] == stages["verify"] > 0
+
+
+def test_a_new_object_replaces_the_older_one(spark, small, tmp_path):
+    rows, docs = read_fire_rows(spark, small), read_weather_docs(spark, small)
+    key = rows.select("object_key").first()[0]
+    response = spark.createDataFrame([(1, key, 200, BODIES["detections/new/2020-01-01.csv"])], "request_id bigint, object_key string, status int, body string")
+    store_downloads(spark, response.withColumn("fetched_at", F.current_timestamp()), str(tmp_path))
+    lines, _ = stored_contents(spark, rows, docs, str(tmp_path))
+    assert lines.where(F.col("object_key") == key).count() == 1
+    assert lines.where(F.col("object_key") != key).count() == rows.where(F.col("object_key") != key).count()
+
+
+def test_missing_weather_is_asked_for_until_it_comes(spark, small, tmp_path):
+    """The service made up here answers for one year only; its document ends the search for that day."""
+    rows = spark.createDataFrame(
+        [("detections/new/2020-01-01.csv", "10.0", "20.0", day, "1") for day in ("2020-01-02", "2020-01-03", "2021-05-05")],
+        "object_key string, latitude string, longitude string, acq_date string, frp string",
+    ).withColumn("line_no", F.lit(1).cast("bigint"))
+    docs = read_weather_docs(spark, small).limit(0)
+
+    def service(url):
+        return (200, WEATHER % ("10.0", "20.0", "2020-01-02")) if "start_date=2020" in url else (503, "busy")
+
+    plan, report = download_missing_weather(spark, rows, docs, str(tmp_path), service)
+    assert sorted((r.year, r.fire_days) for r in plan.collect()) == [(2020, 2), (2021, 1)]
+    assert {r.status: r.stored for r in report.collect()} == {200: True, 503: False}
+    plan, _ = download_missing_weather(spark, rows, docs, str(tmp_path), service)
+    assert sorted((r.year, r.fire_days) for r in plan.collect()) == [(2020, 1), (2021, 1)]
+
+
+def test_failing_and_passing_rows_add_up(spark, odd, tmp_path):
+    rows = read_fire_rows(spark, odd)
+    failing, passing = set_aside_failing_rows(spark, rows, str(tmp_path / "checked"))
+    assert failing.count() > 0 and failing.count() + passing.count() == rows.count()
+    both = failing.select("object_key", "line_no").unionAll(passing.select("object_key", "line_no"))
+    assert both.exceptAll(rows.select("object_key", "line_no")).count() == 0
