@@ -1,6 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by how often they occur.  For each position
+A text is a set of words weighted by how often they occur; scripts written
+without spaces count by pairs of neighbouring characters.  For each position
 of the fingerprint, every weighted word draws a value from its own gamma
 variables, and the smallest value's word and weight step are the sample.  Two
 texts agree on a position with a probability equal to the generalised Jaccard
@@ -10,10 +11,13 @@ similarity of their weights.
 from __future__ import annotations
 
 import hashlib
+import math
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +32,23 @@ def _uniform(seeds: np.ndarray, stream: int) -> np.ndarray:
     return (((x ^ (x >> np.uint64(31))) >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 24)
 
 
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+
+
+def terms(text: str) -> list[str]:
+    """Words of a text, and each two neighbouring characters of unspaced scripts."""
+    if text.isascii() or not _UNSPACED.search(text):
+        return text.split()
+    runs = _UNSPACED.findall(text)
+    return _UNSPACED.sub(" ", text).split() + [run[i : i + 2] for run in runs for i in range(max(1, len(run) - 1))]
+
+
 def samples(texts: list[str], size: int) -> np.ndarray:
     """Fingerprints of the texts: ``size`` samples of 16 bits each, all zero for a text without words."""
     from xxhash import xxh64_intdigest
 
-    weighted = [Counter(t.split()) for t in texts]
+    weighted = [Counter(terms(t)) for t in texts]
     pairs: dict[tuple[str, int], int] = {}
     rows = [[pairs.setdefault(p, len(pairs)) for p in w.items()] for w in weighted]
     out = np.zeros((len(texts), size), np.uint16)
@@ -64,16 +80,19 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def with_followers(texts: DataFrame, key: str, text: str, cells: int = 4096) -> DataFrame:
     """Deal texts to cells in which each row is followed by its successor in descending order of ``key``.
 
-    Returns both columns with ``cell``, ``position`` and ``borrowed``.  Cells are equal ranges of the
-    key; the first row of the next cell is lent to the one before it, and the
-    very first row to the last cell.  At most ``cells`` keys reach the driver.
+    Returns both columns with ``cell``, ``position`` and ``borrowed``.  Cells are ranges of the key that hold
+    about as many rows each, however the keys are spread; the first row of the
+    next cell is lent to the one before it, and the very first row to the last
+    cell.  At most ``cells`` keys reach the driver.
     """
-    low, high = texts.agg(F.min(key), F.max(key)).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // cells + 1
-    position = F.coalesce(F.col(key).cast("bigint"), F.lit(low - 1))  # rows without a key come last
-    placed = texts.withColumn("position", position)
-    placed = placed.withColumn("cell", F.floor((F.col("position") - (low - 1)) / width).cast("bigint"))
+    shares = [i / cells for i in range(1, cells)]
+    low, bounds = texts.agg(F.min(key), F.percentile_approx(key, shares, 4 * cells)).first()
+    position = F.coalesce(F.col(key).cast("bigint"), F.lit((low or 0) - 1))  # rows without a key come last
+    edges = [-math.inf, *sorted({float(b) for b in [low or 0, *(bounds or [])]}), math.inf]
+    placed = Bucketizer(splits=edges, inputCol="place", outputCol="range").transform(
+        texts.withColumn("position", position).withColumn("place", F.col("position").cast("double"))
+    )
+    placed = placed.withColumn("cell", F.col("range").cast("bigint")).drop("place", "range")
     heads = sorted(placed.groupBy("cell").agg(F.max("position")).collect(), reverse=True)
     lent = [(first, heads[i - 1][0]) for i, (_, first) in enumerate(heads)]
     lent = F.broadcast(texts.sparkSession.createDataFrame(lent, "position bigint, lender bigint"))

@@ -40,6 +40,11 @@ CHROME_WORDS = frozenset(
     "cookies disqus gdpr modal navbar navigation newsletter notice overlay pagination popup promo promoted promotion recommended related "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or what kind of box an element is, and leave its purpose to the words beside them.
+BOX_WORDS = frozenset(
+    "area bar block bottom box button buttons container content fixed global group holder icons inline inner item items left link links "
+    "list main menu outer page panel post posts primary right row secondary section site sticky text top widgets wrap wrapper".split()
+)
 #: These surround a page, but within an article they belong to it.
 OUTER = frozenset("header footer masthead copyright".split())
 MAIN = frozenset("article main".split())
@@ -47,7 +52,7 @@ MAIN = frozenset("article main".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|iframe|svg|xmp)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S,
 )
@@ -85,7 +90,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         if tag in VOID:
             continue
         names = _NAMES.findall(token[4]) if not token[2] else []
-        words = re.findall(r"[a-z]+", _STATES.sub("", " ".join(n for found_names in names for n in found_names).lower()))
+        words = re.findall(r"[a-z]+(?:[-_]+[a-z]+)*", _STATES.sub("", " ".join(n for found_names in names for n in found_names).lower()))
         name = ".".join([tag, *words])
         leaf = name if tag in LEAVES and words else ""
         if tag in LEAVES:
@@ -103,10 +108,19 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
+def told_by(names: list[str], words: frozenset[str]) -> bool:
+    """Whether a whole class name means one of ``words``: "site-footer" is a footer, "share-price" no share button."""
+    for name in names:
+        parts = set(re.split("[-_]", name))
+        if parts & words and parts <= words | CHROME_WORDS | BOX_WORDS:
+            return True
+    return False
+
+
 def is_main(node: str) -> bool:
     """Whether an element within the page is marked as an article or as the main part."""
-    tag, *words = node.split(".")
-    return tag in MAIN or (tag not in ("html", "body") and not MAIN.isdisjoint(words))
+    tag, *names = node.split(".")
+    return tag in MAIN or (tag not in ("html", "body") and any(not MAIN.isdisjoint(re.split("[-_]", name)) for name in names))
 
 
 def article_path(found: list[tuple[str, str]]) -> str:
@@ -132,9 +146,9 @@ def surrounds(path: str, article: str = "") -> bool:
     inside, own, at = False, article.split("/"), True
     for depth, node in enumerate(path.split("/")):
         at = at and depth < len(own) and node == own[depth]
-        tag, *words = node.split(".")
+        tag, *names = node.split(".")
         if tag not in ("html", "body") and not at:
-            if tag in CHROME or not CHROME_WORDS.isdisjoint(words) or (not inside and not OUTER.isdisjoint([tag, *words])):
+            if tag in CHROME or told_by(names, CHROME_WORDS) or (not inside and told_by([tag, *names], OUTER)):
                 return True
         inside |= is_main(node)
     return False
@@ -203,9 +217,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
     frames = frames.groupBy("host", "page", "path").agg(F.first("n").alias("n"), F.first("text").alias("text"))
     vector = F.sum(F.xxhash64("page", "n").cast("decimal(20,0)")).alias("vector")
     elements = frames.groupBy("host", "path").agg(vector, F.count("*").alias("pages"), F.approx_count_distinct("text").alias("texts"))
-    same, host = Window.partitionBy("host", "vector", "pages"), Window.partitionBy("host")
-    elements = elements.withColumn("alike", F.count("*").over(same)).withColumn("most", F.max("pages").over(host))
-    valid = elements.where((F.col("pages") * 100 >= F.col("most")) & ((F.col("alike") > 1) | (F.col("pages") * 2 >= F.col("most"))))
+    # Most paragraphs stand on one page only; they go before anything is compared within a host.
+    most = pages.groupBy("host").agg(F.count_distinct(F.xxhash64("html")).alias("most"))
+    frequent = elements.join(most, "host").where(F.col("pages") * 100 >= F.col("most"))
+    alike = F.count("*").over(Window.partitionBy("host", "vector", "pages"))
+    valid = frequent.withColumn("alike", alike).where((F.col("alike") > 1) | (F.col("pages") * 2 >= F.col("most")))
     # The same text on most pages is the template's own; few pages cannot tell.
     valid = valid.where(~F.contains("path", F.lit("/#")) | ((F.col("pages") >= 5) & (F.col("pages") * 2 >= F.col("most"))))
     varies = F.when(F.col("pages") >= 5, F.col("texts") * 2 > F.col("pages"))
@@ -216,11 +232,13 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html") -> Da
     """Add ``text``, the main text of each page, and ``n_chars``, its length in characters.
 
     Pages of one host share a template; pages without a host share one too.  A
-    null or empty page has an empty text.
+    null or empty page has an empty text.  Other columns stay as they are, and
+    ones named like the added two are replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     templates = store(site_templates(pages.select(host.alias("host"), F.col(source).alias("html"))), "templates")
-    joined = pages.drop("template").withColumn("site", host).join(templates.withColumnRenamed("host", "site"), "site", "left")
+    templates = templates.withColumnsRenamed({"host": "_host", "template": "_template"})
+    joined = pages.withColumn("_site", host).join(templates, F.col("_site") == F.col("_host"), "left")
 
     def start():
         def compute(values, found):
@@ -231,7 +249,7 @@ def extract_text(pages: DataFrame, url: str = "url", source: str = "html") -> Da
         return compute
 
     added = [("text", "string", pa.string()), ("n_chars", "bigint", pa.int64())]
-    return with_python_columns(joined, [source, "template"], added, start).drop("site", "template")
+    return with_python_columns(joined, [source, "_template"], added, start).drop("_site", "_host", "_template")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ counted.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 
 import numpy as np
@@ -22,6 +23,8 @@ from firegrid.llm.worker import WordCache, remembered, with_python_columns
 from firegrid.sources.tables import read_table
 
 NO_PAIR = np.int64(1) << 30
+#: Characters from which a word is merged on its own.
+LONG = 500
 
 
 class MergeTable:
@@ -44,9 +47,63 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.ranks[at], NO_PAIR)
 
+    def symbols(self, word: str) -> list[int]:
+        """One symbol for each character, the last one with the mark of a word's end."""
+        return [*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]]
+
+    def count_long(self, word: str) -> int:
+        """Symbols left of one long word: every place of the lowest-ranked pair merges in one step.
+
+        Places wait under their rank, so a step costs as much as it merges, and
+        a text without spaces takes time in proportion to its length.
+        """
+        symbols = np.array(self.symbols(word), np.int64)
+        size = left = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        ranks = np.full(size + 1, NO_PAIR)
+        waiting: dict[int, list[np.ndarray]] = {}
+        due: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            """Find the ranks of the pairs that begin at these places and let them wait."""
+            ranks[at] = NO_PAIR
+            at = at[after[at] < size]
+            ranks[at] = self.rank(symbols[at], symbols[after[at]])
+            at = at[ranks[at] < NO_PAIR]
+            at = at[np.argsort(ranks[at], kind="stable")]
+            for places in np.split(at, np.flatnonzero(np.diff(ranks[at])) + 1) if len(at) else ():
+                rank = int(ranks[places[0]])
+                if rank not in waiting:
+                    heapq.heappush(due, rank)
+                waiting.setdefault(rank, []).append(places)
+
+        look_up(np.arange(size))
+        while due:
+            rank = heapq.heappop(due)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            at = at[ranks[at] == rank]  # others changed while they waited
+            if not len(at):
+                continue
+            # Of pairs that overlap, as in "aaa", every second one merges, from the left.
+            begins = np.flatnonzero(np.append(True, at[1:] != after[at[:-1]]))
+            at = at[(np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))) % 2 == 0]
+            gone = after[at]
+            symbols[at], ranks[gone], after[at] = self.merged[rank], NO_PAIR, after[gone]
+            inside = after[at] < size
+            before[after[at[inside]]] = at[inside]
+            left -= len(at)
+            look_up(np.unique(np.concatenate([at, before[at][before[at] >= 0]])))
+        return left
+
     def count(self, words: list[str]) -> np.ndarray:
         """Symbols left of each non-empty word once nothing merges any more."""
-        symbols = np.array([i for w in words for i in (*map(self.inner.__getitem__, w[:-1]), self.last[w[-1]])], np.int64)
+        if long := [i for i, w in enumerate(words) if len(w) >= LONG]:
+            counts = np.zeros(len(words), np.int64)
+            counts[long] = [self.count_long(words[i]) for i in long]
+            short = [i for i, w in enumerate(words) if len(w) < LONG]
+            counts[short] = self.count([words[i] for i in short]) if short else []
+            return counts
+        symbols = np.array([i for w in words for i in self.symbols(w)], np.int64)
         sizes = np.array([len(w) for w in words], np.int64)
         counts, owner = sizes.copy(), np.arange(len(words))
         ends = np.cumsum(sizes) - 1

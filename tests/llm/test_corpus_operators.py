@@ -360,3 +360,38 @@ def test_pipeline_ends_in_sequences_of_kept_documents(spark, data_dir):
     whole = pieces.groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).toDF("doc_id", "a", "b")
     total = spark.read.parquet(f"{small}/documents.parquet").count()
     assert whole.where("a <> b").count() == 0 and 0.5 * total < whole.count() < total
+
+
+def test_stray_quotes_and_compound_class_names_keep_the_article(spark):
+    page = (
+        '<body><article><p class="share-price">A price</p><section class="related-work"><p>Work</p></section>'
+        '<div class="share">no</div><p class="x"">Hello</p></article><div class="cookie-banner">no</div></body>'
+    )
+    rows = spark.createDataFrame([("http://a/1", page, "s", "t")], "url string, html string, site string, template string")
+    (row,) = html_extraction.extract_text(rows).collect()
+    assert (row.text, row.site, row.template) == ("A price\nWork\nHello", "s", "t")
+
+
+def test_very_long_words_count_like_the_library():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(4)
+    data = sentencepiece_codec.read_model(None, "word_bpe_49k.json")
+    library, count = Tokenizer.from_str(data.decode()), token_counts._counter(data)
+    characters = [chr(rng.choice([rng.randint(0x3041, 0x3096), rng.randint(0x4E00, 0x5200)])) for _ in range(500)]
+    texts = ["".join(rng.choices(characters, k=200_000)), "".join(rng.choices("etaoinshr", k=20_000)), "a" * 5001, "ab" * 700 + " a b"]
+    assert count(texts) == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
+def test_likeness_of_texts_without_spaces():
+    rng = random.Random(4)
+    text = "".join(chr(rng.randint(0x4E00, 0x5200)) for _ in range(3000))
+    edited = text[:2000] + "".join(chr(rng.randint(0x5300, 0x5700)) for _ in range(1000))
+    mine, changed = fingerprints.samples([text, edited], 512)
+    assert abs((mine == changed).mean() - 0.5) < 0.08
+
+
+def test_one_far_out_key_leaves_the_others_spread(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text").union(spark.createDataFrame([(2**62, "far")]))
+    cells = fingerprints.with_followers(rows, "doc_id", "text", cells=50).where("NOT borrowed").groupBy("cell").count().collect()
+    assert len(cells) > 40 and max(r["count"] for r in cells) < 100
