@@ -46,10 +46,12 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-# White space cannot occur in a word: a space begins one that is spelt out, the other kinds begin a code of two or three bytes.
-_CODES = [bytes([lead, i]) for lead in b"\v\f\r" for i in range(256)]
+# Bytes that no word holds, as they are white space or never occur in UTF-8.  A space begins a word that is spelt
+# out; a tab or line break begins a code of three bytes, and any other of these bytes one of two.
+_SHORT = b"\v\f\r\xc0\xc1\xf5\xf6\xf7\xf8\xf9\xfa\xfb\xfc\xfd\xfe\xff"
+_CODES = [bytes([lead, i]) for lead in _SHORT for i in range(256)]
 _CODES += [bytes([lead, i >> 8, i & 255]) for lead in b"\t\n" for i in range(65_536)]
-_CODED_WORD = re.compile(rb"[\v\f\r].|[\t\n]..| [^\t-\r ]*", re.DOTALL)
+_CODED_WORD = re.compile(rb"[\v\f\r\xc0\xc1\xf5-\xff].|[\t\n]..| [^\t-\r \xc0\xc1\xf5-\xff]*", re.DOTALL)
 
 
 def frequent_words(bodies: DataFrame) -> dict[bytes, bytes]:
@@ -87,7 +89,7 @@ def super_windows(texts_words: list[list[bytes]], words: int, codes: dict[bytes,
     ends = np.append(cuts[1:], len(lowest))
     kept = inside[cuts]
     cuts, ends = cuts[kept], ends[kept]
-    places = owner[cuts], cuts - offset[owner[cuts]], ends - cuts, (lowest[cuts] >> np.uint64(24)).view(np.int64)
+    places = owner[cuts], cuts - offset[owner[cuts]], ends - cuts, (lowest[cuts] >> np.uint64(32)).view(np.int64)
     coded = [codes.get(word) or b" " + word for word in flat]
     for a, b, text, start, count, bucket in zip(cuts.tolist(), ends.tolist(), *(p.tolist() for p in places)):
         yield text, start, count, bucket, b"".join(coded[a : b + words - 1])
@@ -227,7 +229,10 @@ def remove_repeated_windows(texts: DataFrame, words: int = 13, key: str = "doc_i
     stay whole and count for no other row.  Columns that have an added name
     are replaced.
     """
-    rows = texts.select(F.col(key).cast("bigint").alias("key"), F.hash(text).alias("own"), F.col(text).alias("body"))
+    # Only texts that share a key need a second mark to tell them apart.
+    marks = texts.groupBy(key).agg(F.min(F.hash(text)).alias("low"), F.max(F.hash(text)).alias("high"))
+    own = F.lit(0) if marks.where("low < high").isEmpty() else F.hash(text)
+    rows = texts.select(F.col(key).cast("bigint").alias("key"), own.alias("own"), F.col(text).alias("body"))
     runs = repeated_windows(rows, words).groupBy(F.col("key").alias("_key"), F.col("own").alias("_own"))
     runs = runs.agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     added = [("_gone", "array<struct<start:int,stop:int>>", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))]
@@ -235,7 +240,7 @@ def remove_repeated_windows(texts: DataFrame, words: int = 13, key: str = "doc_i
     # Stored, so that its size decides how the texts meet it: few stretches are no reason to shuffle all texts.
     found = store(with_python_columns(runs, ["runs"], added, merge).drop("runs"), "stretches")
     base = texts.drop("kept_text", "n_words", "n_removed")
-    joined = base.join(found, (base[key] == F.col("_key")) & (F.hash(base[text]) == F.col("_own")), "left")
+    joined = base.join(found, (base[key] == F.col("_key")) & (own == F.col("_own")), "left")
 
     def start():
         def rest(body: str | None, gone: list[dict] | None) -> tuple[str, int, int]:
