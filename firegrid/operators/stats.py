@@ -125,7 +125,7 @@ def _whiskers(values: DataFrame, quartiles: DataFrame, by: str, whis: float, max
 def box_stats(facts: DataFrame, by: str = "region", whis: float = 1.5, max_groups: int = 100_000) -> DataFrame:
     """Quartiles (linear interpolation) and whiskers of raw total FRP per group."""
     values = _frp_values(facts, by)
-    quartiles = exact_quantiles(values, [by], "value", BOX_PROBS, BOX_NAMES, max_groups=max_groups)
+    quartiles = exact_quantiles(values, [by], "value", BOX_PROBS, BOX_NAMES)
     return _whiskers(values, quartiles, by, whis, max_groups)
 
 
@@ -142,7 +142,7 @@ def box_outliers(facts: DataFrame, by: str = "region", whis: float = 1.5, max_gr
     """Fact rows whose total FRP lies strictly outside its group's fences, with the side."""
     facts = store(facts, "facts")
     values = _frp_values(facts, by)
-    quartiles = exact_quantiles(values, [by], "value", BOX_PROBS, BOX_NAMES, max_groups=max_groups)
+    quartiles = exact_quantiles(values, [by], "value", BOX_PROBS, BOX_NAMES)
     fences = quartiles.select(
         by,
         (F.col("q1") - whis * (F.col("q3") - F.col("q1"))).alias("low_fence"),

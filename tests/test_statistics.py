@@ -71,7 +71,7 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
     names = tuple(f"p{i}" for i in range(len(probs)))
     direct = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
-    ranged = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names, buckets=50, small_group_rows=100).collect()}
+    ranged = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names, accuracy=50).collect()}
     for group, got in [(g, d) for g in ("a", "b", "c") for d in (direct, ranged)]:
         values = np.array([v for g, v in data if g == group])
         assert got[group]["n"] == len(values)
