@@ -36,7 +36,7 @@ _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Texts whose words decide which ones get codes; this changes what is shuffled, never a result.
 _SAMPLE = 4_000
 #: Strings that a task remembers having sent.
-_REMEMBERED = 300_000
+_REMEMBERED = 700_000
 #: Strings of one bucket that are compared in memory.
 _BUCKET_ROWS = 100_000
 
