@@ -31,7 +31,7 @@ from firegrid.session import store
 from firegrid.sources.tables import read_table
 
 #: Neighbouring words whose hash can name a bucket.
-_FEW = 2
+_FEW = 3
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Texts whose words decide which ones get codes; this changes what is shuffled, never a result.
 _SAMPLE = 4_000
