@@ -193,11 +193,12 @@ def _compare(words: int):
     return run
 
 
-def repeated_windows(rows: DataFrame, words: int) -> DataFrame:
-    """(key, own, start, windows): runs of windows of ``rows`` (key, own, body) that a smaller key holds as well."""
-    schema = "bucket bigint, key bigint, own int, start int, windows int, packed binary"
-    codes = frequent_words(rows.select("body"))
-    sent = rows.where("key is not null and body is not null").mapInArrow(_send(words, codes), schema)
+def compare_strings(sent: DataFrame, words: int) -> DataFrame:
+    """(key, own, start, windows): runs of windows that a smaller key holds as well.
+
+    ``sent`` holds packed strings (bucket, key, own, start, windows, packed);
+    one without ``packed`` stands for ``windows`` windows known to be repeats.
+    """
     dealt = sent.repartition("bucket").sortWithinPartitions("bucket", "key")
     found = store(dealt.mapInArrow(_compare(words), "key bigint, own int, start int, windows int, packed binary"), "windows")
     single = found.where("packed is not null")
@@ -206,6 +207,13 @@ def repeated_windows(rows: DataFrame, words: int) -> DataFrame:
     return found.where("packed is null").drop("packed").unionByName(late.select("key", "own", "start", "windows"))
 
 
+def repeated_windows(rows: DataFrame, words: int) -> DataFrame:
+    """(key, own, start, windows): runs of windows of ``rows`` (key, own, body) that a smaller key holds as well."""
+    schema = "bucket bigint, key bigint, own int, start int, windows int, packed binary"
+    codes = frequent_words(rows.select("body"))
+    return compare_strings(rows.where("key is not null and body is not null").mapInArrow(_send(words, codes), schema), words)
+
+
 def merged_stretches(runs: list[dict], words: int) -> list[dict]:
     """Stretches of words that runs of windows cover, in order and apart."""
     out: list[dict] = []

@@ -239,6 +239,28 @@ def test_passages_of_fifty_words_go_wherever_sentences_end(spark):
     assert [found[i].text for i in range(len(rows))] == wanted
 
 
+def test_passages_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(12)
+    words = lambda n: [f"{rng.choice('aéß')}{rng.randint(0, 10**6)}" for _ in range(n)]
+    pool = words(400)
+    texts = []
+    for _ in range(40):
+        at, size = rng.randint(0, 300), rng.randint(30, 100)
+        texts.append(words(rng.randint(0, 30)) + pool[at : at + size] + words(rng.randint(0, 30)))
+    texts += [texts[3], texts[3], texts[7][:49], [], pool]
+    holders: dict[tuple, int] = {}
+    expected = []
+    for key, text in enumerate(texts):
+        windows = [tuple(text[i : i + 50]) for i in range(len(text) - 49)]
+        gone = {j for i, w in enumerate(windows) if holders.get(w, key) < key for j in range(i, i + 50)}
+        holders |= {w: key for w in windows if w not in holders}
+        expected.append([w for i, w in enumerate(text) if i not in gone])
+    rows = [(i, " ".join(t), f"stays {i}") for i, t in enumerate(texts)]
+    found = by_id(line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string, gone0 string").repartition(3)))
+    assert [found[i].text.split() for i in range(len(texts))] == expected
+    assert all(found[i].gone0 == f"stays {i}" for i in range(len(texts)))
+
+
 def test_covering_masks_miss_no_bits():
     rng = random.Random(2)
     for radius in (1, 3, 4):
