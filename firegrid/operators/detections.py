@@ -96,24 +96,62 @@ def checked_detections(fire_rows: DataFrame) -> DataFrame:
     )
 
 
-def validated_detections(fire_rows: DataFrame) -> DataFrame:
-    """Typed rows of the raw lines that pass every validation check."""
+def _passing_rows(fire_rows: DataFrame) -> DataFrame:
     passing = F.lit(True)
     for _, _, failing in _validation_checks():
         passing = passing & ~failing
-    return (
-        _parsed(fire_rows)
-        .where(passing)
-        .select(
-            "object_key",
-            "line_no",
-            region_of_key("object_key").alias("region"),
-            F.col("_lat").alias("latitude"),
-            F.col("_lon").alias("longitude"),
-            F.col("_day").alias("acq_date"),
-            F.col("_frp").alias("frp"),
-        )
+    return _parsed(fire_rows).where(passing)
+
+
+def validated_detections(fire_rows: DataFrame) -> DataFrame:
+    """Typed rows of the raw lines that pass every validation check."""
+    return _passing_rows(fire_rows).select(
+        "object_key",
+        "line_no",
+        region_of_key("object_key").alias("region"),
+        F.col("_lat").alias("latitude"),
+        F.col("_lon").alias("longitude"),
+        F.col("_day").alias("acq_date"),
+        F.col("_frp").alias("frp"),
+    )
+
+
+def detection_observations(fire_rows: DataFrame) -> DataFrame:
+    """Every column of the raw lines that pass validation, typed, each observation once.
+
+    ``acquired_at`` is the day at the time hhmm in UTC, null if that is no time.
+    """
+    time = F.when(F.col("acq_time").rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]\z"), F.col("acq_time"))
+    minutes = F.substring(time, 1, 2).cast("long") * 60 + F.substring(time, 3, 2).cast("long")
+    typed = _passing_rows(fire_rows).select(
+        region_of_key("object_key").alias("region"),
+        "object_key",
+        "line_no",
+        F.col("_lat").alias("latitude"),
+        F.col("_lon").alias("longitude"),
+        F.col("_day").alias("acq_date"),
+        F.timestamp_seconds(F.unix_date("_day").cast("long") * 86_400 + minutes * 60).alias("acquired_at"),
+        *("satellite", "instrument", "confidence", "version", "daynight"),
+        *(parse_number(c).alias(c) for c in ("bright_ti4", "bright_ti5", "scan", "track")),
+        F.col("_frp").alias("frp"),
     )
+    return one_per_observation(typed)
+
+
+def one_per_observation(typed: DataFrame) -> DataFrame:
+    """The row with the smallest key and line of each observation: one place, time and satellite in a region.
+
+    Rows that lack one of these merge only with copies of the same line.
+    Partial minima leave one row per observation and task to shuffle.
+    """
+    same = ("region", "latitude", "longitude", "acquired_at", "satellite")
+    whole = F.lit(True)
+    for column in same:
+        whole = whole & F.col(column).isNotNull()
+    line = F.when(~whole, F.struct("object_key", "line_no")).alias("line")
+    rest = [c for c in typed.columns if c not in ("object_key", "line_no")]
+    first = F.min(F.struct("object_key", "line_no", *rest)).alias("first")
+    return typed.groupBy(*same, line).agg(first).select(*(F.col("first")[c].alias(c) for c in typed.columns))
 
 
 def late_detections(typed: DataFrame, window_days: int = 5) -> DataFrame:

@@ -51,6 +51,23 @@ VALIDATED_DETECTIONS_SQL = f"""SELECT object_key, line_no, {segment('object_key'
        {day('acq_date')} AS acq_date, {number('frp')} AS frp
 FROM fire_rows WHERE NOT {_INVALID}"""
 
+_TIMED = "regexp_full_match(acq_time, '([01][0-9]|2[0-3])[0-5][0-9]')"
+
+DETECTION_ARCHIVE_SQL = f"""WITH typed AS (
+  SELECT {segment('object_key', 2)} AS region, object_key, line_no,
+         {number('latitude')} AS latitude, {number('longitude')} AS longitude, {day('acq_date')} AS acq_date,
+         CASE WHEN {_TIMED} THEN {day('acq_date')} + to_minutes(TRY_CAST(acq_time[1:2] AS INTEGER) * 60
+              + TRY_CAST(acq_time[3:4] AS INTEGER)) END AS acquired_at,
+         satellite, instrument, confidence, version, daynight,
+         {number('bright_ti4')} AS bright_ti4, {number('bright_ti5')} AS bright_ti5,
+         {number('scan')} AS scan, {number('track')} AS track, {number('frp')} AS frp
+  FROM (SELECT DISTINCT ON (object_key, line_no) * FROM fire_rows) WHERE NOT {_INVALID}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY region, latitude, longitude, acquired_at, satellite
+                               ORDER BY object_key, line_no) AS place FROM typed)
+SELECT * EXCLUDE (place) FROM ranked
+WHERE place = 1 OR region IS NULL OR latitude IS NULL OR longitude IS NULL OR acquired_at IS NULL OR satellite IS NULL"""
+
 _WINDOW_START = day("regexp_extract(object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$', 1)")
 
 LATE_DETECTION_ROWS_SQL = (

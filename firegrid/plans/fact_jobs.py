@@ -15,7 +15,8 @@ from firegrid.operators.nearest import nearest_point_facts as nearest_point_matc
 from firegrid.operators.stats import region_counts
 from firegrid.operators.temporal import antecedent_precipitation as antecedent_rain
 from firegrid.operators.temporal import days_since_rain as dry_spell
-from firegrid.operators.weather import weather_days
+from firegrid.operators.temporal import weather_anomalies
+from firegrid.operators.weather import combined_weather_days, weather_days
 from firegrid.sources.tables import read_fire_rows, read_object_listing, read_regions, read_weather_docs
 
 
@@ -79,3 +80,7 @@ def fire_vs_all_days_weather(spark: SparkSession, root: str) -> DataFrame:
 
     return compare(facts_of(spark, root), weather_days_of(spark, root))
 
+
+def fire_weather_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual the weather of each fire cell-day was for its place and season."""
+    return weather_anomalies(facts_without_repeats(spark, root), combined_weather_days(weather_days_of(spark, root)))
