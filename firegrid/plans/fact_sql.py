@@ -145,26 +145,24 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1"""
 )
 
-_NEAR_ANOTHER_YEAR = " OR ".join(
-    f"""(year(w.date) + {shift} <> year(f.date) AND abs(w.date - make_date(year(w.date) + {shift}, month(f.date),
-       least(day(f.date), day(last_day(make_date(year(w.date) + {shift}, month(f.date), 1)))))) <= 7)"""
-    for shift in (-1, 0, 1)
-)
-
 FIRE_WEATHER_ANOMALIES_SQL = (
     _WITHOUT_REPEATS_CTES
     + ", normal AS ("
     + " UNION ALL ".join(f"SELECT region, grid_lat, grid_lon, date, '{m}' AS measure, {m} AS value FROM combined" for m in _MEASURES)
-    + f"""), fire AS (
+    + """), fire AS (
   SELECT n.* FROM normal n JOIN activity a
     ON a.region = n.region AND a.grid_lat = n.grid_lat AND a.grid_lon = n.grid_lon AND a.date = n.date
-  WHERE n.value IS NOT NULL)
+  WHERE n.value IS NOT NULL),
+years AS (SELECT DISTINCT year(date) + unnest([-1, 0, 1]) AS y FROM combined),
+asked AS (
+  SELECT f.*, make_date(y, month(f.date), least(day(f.date), day(last_day(make_date(y, month(f.date), 1)))))
+              + unnest(range(-7, 8))::INTEGER AS near
+  FROM fire f, years WHERE y <> year(f.date))
 SELECT f.region, f.grid_lat, f.grid_lon, f.date, f.measure, f.value, count(w.value)::BIGINT AS normal_days,
        avg(w.value) AS normal_mean,
        (count(*) FILTER (round(w.value, 6) < round(f.value, 6)) + count(*) FILTER (round(w.value, 6) = round(f.value, 6)) / 2)
          / nullif(count(w.value), 0) AS percentile
-FROM fire f LEFT JOIN normal w
-  ON w.region = f.region AND w.grid_lat = f.grid_lat AND w.grid_lon = f.grid_lon AND w.measure = f.measure
- AND ({_NEAR_ANOTHER_YEAR})
+FROM asked f LEFT JOIN normal w
+  ON w.region = f.region AND w.grid_lat = f.grid_lat AND w.grid_lon = f.grid_lon AND w.measure = f.measure AND w.date = f.near
 GROUP BY ALL"""
 )
