@@ -30,6 +30,11 @@ def test_box_join_and_nearest_point_join_are_equi_joins(spark, small):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_cell_days_are_not_copied_to_look_for_near_points(spark, small):
+    copies = [line for line in _plan(nearest_point_facts(spark, small)).splitlines() if "Generate explode([-1,0,1])" in line]
+    assert copies and not any("date#" in line for line in copies)
+
+
 def test_top_cell_days_limits_each_region_before_the_shuffle(spark, small):
     plan = _plan(top_fire_cell_days(spark, small))
     assert "WindowGroupLimit" in plan
