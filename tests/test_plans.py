@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from firegrid.plans.detection_jobs import select_detections, top_fire_cell_days
-from firegrid.plans.fact_jobs import build_cell_day_facts, nearest_point_facts
+from firegrid.plans.fact_jobs import antecedent_precipitation, build_cell_day_facts, nearest_point_facts
 
 
 def _plan(df) -> str:
@@ -35,6 +35,10 @@ def test_cell_days_are_not_copied_to_look_for_near_points(spark, small):
     assert copies and not any("date#" in line for line in copies)
 
 
+def test_fire_days_are_not_copied_for_each_day_before_them(spark, small):
+    assert "Generate explode" not in _plan(antecedent_precipitation(spark, small))
+
+
 def test_top_cell_days_limits_each_region_before_the_shuffle(spark, small):
     plan = _plan(top_fire_cell_days(spark, small))
     assert "WindowGroupLimit" in plan
