@@ -55,15 +55,14 @@ def select_detections(spark: SparkSession, root: str) -> DataFrame:
 def set_aside_failing_rows(spark: SparkSession, fire_rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Check every row once and store it as failing or passing; returns the quarantine table and the typed rows that pass.
 
-    Both are folders of one table, written in one pass: together they hold
-    every row of the input.
+    The table of all checked rows is written as it is read, without sorting
+    rows by their state, and the quarantine table of few rows is taken from it.
     """
-    checked = detection_ops.checked_detections(fire_rows)
-    state = F.when(F.col("reason").isNull(), "passing").otherwise("quarantined").alias("state")
-    checked.select("*", state).write.mode("errorifexists").partitionBy("state").parquet(folder)
-    stored = spark.read.parquet(folder)
-    quarantined = stored.where("state = 'quarantined'").select("object_key", "line_no", "reason", "raw_value")
-    return quarantined, stored.where("state = 'passing'").select(*detection_ops.TYPED_COLUMNS)
+    detection_ops.checked_detections(fire_rows).write.mode("errorifexists").parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    failing = checked.where("reason IS NOT NULL").select("object_key", "line_no", "reason", "raw_value")
+    failing.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine"), checked.where("reason IS NULL").select(*detection_ops.TYPED_COLUMNS)
 
 
 def quarantine_detection_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -129,3 +129,10 @@ def test_failing_and_passing_rows_add_up(spark, odd, tmp_path):
     assert failing.count() > 0 and failing.count() + passing.count() == rows.count()
     both = failing.select("object_key", "line_no").unionAll(passing.select("object_key", "line_no"))
     assert both.exceptAll(rows.select("object_key", "line_no")).count() == 0
+
+
+def test_the_quarantine_table_holds_failing_rows_alone(spark, odd, tmp_path):
+    failing, _ = set_aside_failing_rows(spark, read_fire_rows(spark, odd), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert stored.columns == ["object_key", "line_no", "reason", "raw_value"]
+    assert stored.count() == failing.count() > 0 and stored.where("reason IS NULL").count() == 0
