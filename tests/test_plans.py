@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from firegrid.plans.detection_jobs import select_detections, top_fire_cell_days
-from firegrid.plans.fact_jobs import antecedent_precipitation, build_cell_day_facts, nearest_point_facts
+from firegrid.plans.fact_jobs import antecedent_precipitation, build_cell_day_facts, fire_weather_anomalies, nearest_point_facts
 
 
 def _plan(df) -> str:
@@ -39,6 +39,11 @@ def test_fire_days_are_not_copied_for_each_day_before_them(spark, small):
     assert "Generate explode" not in _plan(antecedent_precipitation(spark, small))
 
 
+def test_copies_of_normal_days_are_not_broadcast(spark, small):
+    joins = [line for line in _plan(fire_weather_anomalies(spark, small)).splitlines() if "Join [" in line and "month_day" in line]
+    assert joins and not any("BroadcastHashJoin" in line for line in joins)
+
+
 def test_top_cell_days_limits_each_region_before_the_shuffle(spark, small):
     plan = _plan(top_fire_cell_days(spark, small))
     assert "WindowGroupLimit" in plan
