@@ -140,3 +140,12 @@ def test_download_run_fetches_only_missing_windows_on_rerun(spark, tmp_path):
     assert all(r["stored"] for r in second.collect())
     third = download_detections(spark, regions, root, FlakyTransport(set()), 2, start, end)
     assert third.count() == 0
+
+
+def test_bodies_are_stored_without_a_copy_of_their_batch(spark, tmp_path):
+    # Made-up bodies: one with characters of several bytes, one missing.
+    rows = spark.createDataFrame([("a/1.csv", "é,1\n"), ("a/2.csv", None)], "object_key string, body string")
+    report = land_payloads(rows, str(tmp_path))
+    assert "MapInArrow" in report._jdf.queryExecution().executedPlan().toString()
+    assert {r.object_key: r.written for r in report.collect()} == {"a/1.csv": True, "a/2.csv": False}
+    assert (tmp_path / "a/1.csv").read_bytes() == "é,1\n".encode()
