@@ -54,7 +54,9 @@ def fit_forest(
     """Fit a random-forest regressor on the facts; returns the MLlib model.
 
     The training rows are persisted for the duration of the fit, since MLlib
-    passes over them once per tree level.
+    passes over them once per tree level.  In each pass every partition sends
+    statistics of all nodes of that level, up to ``max_memory_mb``, however few
+    rows it has; so there is one partition for each task that can run at once.
     """
     from pyspark import StorageLevel
     from pyspark.ml.regression import RandomForestRegressor
@@ -71,7 +73,10 @@ def fit_forest(
         maxMemoryInMB=max_memory_mb,
         seed=seed,
     )
-    rows = training_rows(facts, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored first, so that the facts themselves are still built by as many tasks as they need.
+    stored = store(model_features(facts, features, label), "model-features")
+    rows = training_rows(stored, features, label).coalesce(facts.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest.fit(rows)
     finally:
