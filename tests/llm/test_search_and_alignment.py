@@ -146,6 +146,21 @@ def test_alignment_equals_comparing_all_tokens(documents, size, monkeypatch):
     assert Counter((r[0], tuple(r[1:])) for r in found) == expected
 
 
+def test_alignment_keeps_no_words():
+    """Texts made up for the test, each with words that no other has: memory must not grow with them."""
+    pair = token_alignment.TokenizerPair(read_model(None, "byte_bpe_50k.json"), read_model(None, "piece_bpe_32k.model"))
+
+    def size() -> int:
+        return sum(len(value) for value in vars(pair).values() if hasattr(value, "__len__"))
+
+    before = size()
+    for part in range(3):
+        words = [f"w{part}x{i}," for i in range(500)]
+        row = token_alignment._block([part], [words], pair.aligned).to_pylist()[0]
+        assert row["totals"][2] >= 500 and set(row["holding"]) == {1}
+    assert size() == before
+
+
 def test_fragments_combine_in_any_order():
     tokens = token_alignment.Open(0, [1, 2, 3, 4, 5], [2, 4, 5, 8, 9], 0, [6, 7, 8, 9], [1, 5, 6, 9])
     whole = token_alignment.align(tokens)
