@@ -10,27 +10,22 @@ of ``BLOCK_DAYS`` days by ``BLOCK_CELLS`` x ``BLOCK_CELLS`` cells; a block
 holds at most that many cell-days per region however large the data, and a
 small union-find labels the components inside each block
 (``mapInPandas`` over tasks that each hold whole blocks).  Second, block-local components
-that touch across a block border are merged on Spark with min-label
-propagation plus pointer jumping, over this much smaller graph.  Labels are
-node ids, structs ordered by (date, grid_lat, grid_lon), so a component's
-final label is its first node.  Each round's labels are stored
-as a table in the shared checkpoint folder, which cuts the lineage.
+that touch across a block border are merged on Spark as connected components
+of this much smaller graph.  Labels are node ids, structs ordered by
+(date, grid_lat, grid_lon), so a component's final label is its first node.
 """
 
 from __future__ import annotations
 
-import itertools
-import logging
-
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firegrid.config import CELLS_PER_DEGREE
+from firegrid.llm.components import connected_components
 from firegrid.operators.activity import complete_keys
 from firegrid.session import store
 
-log = logging.getLogger(__name__)
-
 BLOCK_DAYS = 16
 BLOCK_CELLS = 16
 
@@ -62,6 +57,13 @@ def _nodes(activity: DataFrame, cells_per_degree: int) -> DataFrame:
     )
 
 
+def _places(values: np.ndarray) -> np.ndarray:
+    """Small whole numbers from 1 on for whole-numbered values: in the same order, and next to each other if they were."""
+    found, place = np.unique(values, return_inverse=True, equal_nan=False)
+    steps = np.nan_to_num(np.minimum(np.diff(found), 2), nan=2)
+    return np.append(1, 1 + np.cumsum(steps)).astype(np.int64)[place]
+
+
 def _union_find(rows):
     """Label nodes with the smallest node of their component among ``rows``.
 
@@ -71,9 +73,13 @@ def _union_find(rows):
     """
     import pandas as pd
 
-    keys = list(zip(rows["region"].tolist(), rows["day"].tolist(), rows["lat_i"].tolist(), rows["lon_i"].tolist()))
-    index = {key: i for i, key in enumerate(keys)}
-    parent = list(range(len(keys)))
+    day, lat, lon = (_places(rows[c].to_numpy()) for c in ("day", "lat_i", "lon_i"))
+    days, lats, lons = (int(places.max()) + 2 for places in (day, lat, lon))
+    # One number for each node, ordered as nodes are within a region; neighbours are at fixed distances.
+    number = ((pd.factorize(rows["region"])[0] * days + day) * lats + lat) * lons + lon
+    order = np.argsort(number, kind="stable")
+    number = number[order]
+    parent = list(range(len(number)))
 
     def find(i):
         while parent[i] != i:
@@ -81,30 +87,18 @@ def _union_find(rows):
             i = parent[i]
         return i
 
-    for i, (region, d, a, o) in enumerate(keys):
-        for dd, da, do in FORWARD:
-            j = index.get((region, d + dd, a + da, o + do))
-            if j is None:
-                continue
+    for dd, da, do in FORWARD:
+        wanted = number + (dd * lats + da) * lons + do
+        at = np.minimum(np.searchsorted(number, wanted), len(number) - 1)
+        linked = np.flatnonzero(number[at] == wanted)
+        for i, j in zip(linked.tolist(), at[linked].tolist()):
             ri, rj = find(i), find(j)
-            if ri != rj:
-                # The smaller node stays the root, so a root is its part's first node.
-                if keys[ri] < keys[rj]:
-                    parent[rj] = ri
-                else:
-                    parent[ri] = rj
-    roots = [keys[find(i)] for i in range(len(keys))]
-    return pd.DataFrame(
-        {
-            "region": rows["region"].values,
-            "day": rows["day"].values,
-            "lat_i": rows["lat_i"].values,
-            "lon_i": rows["lon_i"].values,
-            "l_day": [r[1] for r in roots],
-            "l_lat": [r[2] for r in roots],
-            "l_lon": [r[3] for r in roots],
-        }
-    )
+            # The smaller node stays the root, so a root is its part's first node.
+            parent[max(ri, rj)] = min(ri, rj)
+    first = np.empty(len(order), np.int64)
+    first[order] = order[[find(i) for i in range(len(order))]]
+    labels = rows[["day", "lat_i", "lon_i"]].take(first).set_axis(["l_day", "l_lat", "l_lon"], axis=1)
+    return pd.concat([rows[["region", "day", "lat_i", "lon_i"]].reset_index(drop=True), labels.reset_index(drop=True)], axis=1)
 
 
 _BLOCK_KEY = ["region", "b_day", "b_lat", "b_lon"]
@@ -178,59 +172,17 @@ def _border_links(nodes: DataFrame, local: DataFrame) -> DataFrame:
     )
     src_local = local.select("region", F.col("node").alias("src_node"), F.col("local").alias("src"))
     dst_local = local.select("region", F.col("node").alias("dst_node"), F.col("local").alias("dst"))
-    one_way = asks.join(dst_local, ["region", "dst_node"]).join(src_local, ["region", "src_node"]).select(
-        "region", "src", "dst"
-    ).where(F.col("src") != F.col("dst")).distinct()
-    return one_way.unionByName(one_way.select("region", F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(region, node, label) with label = smallest node id of the node's component.
-
-    Each round: a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label.  Whether anything changed
-    is computed in the same pass and read back from the checkpoint.
-    """
-    edges = store(edges, "event-links")
-    labels = store(nodes.select("region", "node", F.col("node").alias("label")), "event-labels")
-    for round_number in itertools.count(1):
-        offered = edges.join(labels.select("region", F.col("node").alias("src"), "label"), ["region", "src"]).select(
-            "region", F.col("dst").alias("node"), "label", F.lit(None).alias("previous")
-        )
-        own = labels.select("region", "node", "label", F.col("label").alias("previous"))
-        relaxed = (
-            own.unionByName(offered, allowMissingColumns=False)
-            .groupBy("region", "node")
-            .agg(F.min("label").alias("label"), F.max("previous").alias("previous"))
-        )
-        jumped = (
-            relaxed.join(
-                relaxed.select("region", F.col("node").alias("label"), F.col("label").alias("label_of_label")),
-                ["region", "label"],
-                "left",
-            )
-            .select(
-                "region",
-                "node",
-                F.least("label", F.coalesce("label_of_label", "label")).alias("label"),
-                "previous",
-            )
-            .withColumn("changed", F.col("label") != F.col("previous"))
-        )
-        jumped = store(jumped, "event-labels")
-        labels = jumped.select("region", "node", "label")
-        if jumped.where("changed").limit(1).count() == 0:
-            log.info("fire events: components settled after %d rounds", round_number)
-            return labels
+    links = asks.join(dst_local, ["region", "dst_node"]).join(src_local, ["region", "src_node"])
+    return links.where(F.col("src") != F.col("dst")).select(*(F.struct("region", F.col(c).alias("node")).alias(c) for c in ("src", "dst")))
 
 
 def fire_event_clusters(activity: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
     """Each active cell-day with the first node (date, lat, lon) of its fire event."""
     nodes = store(_nodes(activity, cells_per_degree), "event-nodes")
     local = store(block_labels(nodes), "event-parts")
-    links = _border_links(nodes, local)
-    merged_nodes = links.select("region", F.col("src").alias("node")).distinct()
-    merged = connected_labels(merged_nodes, links).select("region", F.col("node").alias("local"), F.col("label").alias("merged"))
+    merged = connected_components(_border_links(nodes, local)).select(
+        "node.region", F.col("node.node").alias("local"), F.col("component.node").alias("merged")
+    )
     labels = local.join(merged, ["region", "local"], "left").select(
         "region", "node", F.coalesce("merged", "local").alias("label")
     )

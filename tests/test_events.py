@@ -125,3 +125,25 @@ def test_daily_growth_adds_up_to_the_event(spark):
     ]
     growth = fire_event_daily_growth(spark.createDataFrame(rows, SCHEMA)).orderBy("date")
     assert [(r["new_cells"], r["cumulative_frp"]) for r in growth.collect()] == [(1, None), (1, 6.0), (1, 7.0)]
+
+
+def test_links_across_borders_are_computed_once(spark, monkeypatch):
+    import firegrid.operators.events as events
+
+    find_links, total, seen = events._border_links, [], spark.sparkContext.accumulator(0)
+
+    def counted_links(nodes, local):
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        links = find_links(nodes, local)
+        total.append(links.count())
+        return links.mapInArrow(count, links.schema)
+
+    monkeypatch.setattr(events, "BLOCK_DAYS", 2)
+    monkeypatch.setattr(events, "_border_links", counted_links)
+    activity, nodes = _activity(spark, seed=3, n=200)
+    assert events.fire_event_clusters(activity).count() == len(nodes)
+    assert seen.value == total[0] > 0
