@@ -1,10 +1,10 @@
 """Random-forest regression of fire radiative power on daily weather.
 
-Training runs on MLlib, distributed over the fact rows.  The forest uses
-100 bootstrap trees, every feature at every split and variance impurity;
-depth and split candidates are parameters because MLlib needs a bound on
-both.  Importances are impurity-decrease importances averaged over trees
-and normalised to sum to one (all zero when the label is constant).
+Training is distributed over the fact rows.  The forest uses 100 bootstrap
+trees, every feature at every split and variance impurity; depth and split
+candidates are bounded by parameters.  Importances are impurity-decrease
+importances averaged over trees and normalised to sum to one (all zero when
+the label is constant).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from firegrid.config import FEATURES, HOLDOUT_START, LABEL
 from firegrid.functions.parsing import nan_to_null
+from firegrid.operators.forest import Forest, grow_forest
 from firegrid.session import store
 
 
@@ -49,46 +50,21 @@ def fit_forest(
     seed: int = 42,
     max_depth: int = 10,
     max_bins: int = 64,
-    max_memory_mb: int = 1024,
-):
-    """Fit a random-forest regressor on the facts; returns the MLlib model.
-
-    The training rows are persisted for the duration of the fit, since MLlib
-    passes over them once per tree level.  In each pass every partition sends
-    statistics of all nodes of that level, up to ``max_memory_mb``, however few
-    rows it has; so there is one partition for each task that can run at once.
-    """
-    from pyspark import StorageLevel
-    from pyspark.ml.regression import RandomForestRegressor
-
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol=label,
-        numTrees=num_trees,
-        featureSubsetStrategy="all",
-        impurity="variance",
-        bootstrap=True,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        maxMemoryInMB=max_memory_mb,
-        seed=seed,
-    )
-    # Stored first, so that the facts themselves are still built by as many tasks as they need.
-    stored = store(model_features(facts, features, label), "model-features")
-    rows = training_rows(stored, features, label).coalesce(facts.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return forest.fit(rows)
-    finally:
-        rows.unpersist()
+    max_memory_mb: int = 128,
+) -> Forest:
+    """Fit a random-forest regressor on the facts with a known label."""
+    known = facts.where(nan_to_null(label).isNotNull())
+    # Stored first, so that the facts are built once and by as many tasks as they need.
+    stored = store(model_features(known, features, label), "model-features")
+    return grow_forest(stored, features, label, num_trees, max_depth, max_bins, seed, max_memory_mb)
 
 
-def feature_importances(model, features: Sequence[str] = FEATURES, spark=None) -> DataFrame:
+def feature_importances(model: Forest, features: Sequence[str] = FEATURES, spark=None) -> DataFrame:
     """Feature, importance and rank (1 = most important, ties by name)."""
     from pyspark.sql import SparkSession
 
     spark = spark or SparkSession.getActiveSession()
-    importances = model.featureImportances.toArray().tolist()
+    importances = model.importances()
     total = sum(importances)
     if total > 0:
         importances = [v / total for v in importances]
@@ -114,11 +90,10 @@ def forest_holdout_error(facts: DataFrame, before: _dt.date = HOLDOUT_START, **p
     mean = earlier.agg(F.avg(LABEL)).first()[0]
     if mean is None:
         return known.sparkSession.createDataFrame([], "region string, n_test bigint, rmse double, baseline_rmse double")
-    later = training_rows(known.where(F.col("date") >= F.lit(before)), keep=["region"])
+    later = model_features(known.where(F.col("date") >= F.lit(before)), keep=["region"])
     error = F.col("prediction") - F.col(LABEL)
     return (
-        fit_forest(earlier, **params)
-        .transform(later)
+        later.withColumn("prediction", fit_forest(earlier, **params).predict())
         .groupBy("region")
         .agg(
             F.count(F.lit(1)).alias("n_test"),
@@ -157,9 +132,9 @@ def fire_risk_scores(
 def forest_importances_by_region(facts: DataFrame, parallel_fits: int = 8, **params) -> DataFrame:
     """One forest per region, each trained on that region's facts.
 
-    The region list is configuration-sized.  Each fit is a distributed MLlib
-    job over the region's rows; ``parallel_fits`` fits run at once so small
-    regions share the cluster instead of queueing.
+    The region list is configuration-sized.  Each fit is distributed over
+    the region's rows; ``parallel_fits`` fits run at once so small regions
+    share the cluster instead of queueing.
     """
     from concurrent.futures import ThreadPoolExecutor
 

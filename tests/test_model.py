@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firegrid.operators.forest import best_splits
 from firegrid.operators.model import (
     fire_risk_scores,
+    fit_forest,
     forest_feature_importances,
     forest_holdout_error,
     forest_importances_by_region,
@@ -38,6 +41,25 @@ def test_planted_signal_ranks_temperature_then_wind(spark):
     assert all(r["importance"] >= 0 for r in result.values())
 
 
+def test_best_split_lowers_the_squared_error_most():
+    rng = np.random.default_rng(5)
+    bins, labels = rng.integers(0, 6, (40, 2)), rng.normal(size=40)
+    sums = np.stack([[np.bincount(b, w, 6)[None] for b in bins.T] for w in (np.ones(40), labels)])
+    (feature,), (cut,), (gain,), (left,), (right,) = best_splits(sums)
+    error = lambda values: ((values - values.mean()) ** 2).sum()
+    gains = {(f, c): error(labels) - error(labels[bins[:, f] <= c]) - error(labels[bins[:, f] > c]) for f in (0, 1) for c in range(5)}
+    assert gains[feature, cut] == pytest.approx(max(gains.values())) == pytest.approx(gain)
+    below = bins[:, feature] <= cut
+    assert (left, right) == pytest.approx((labels[below].mean(), labels[~below].mean()))
+
+
+def test_trees_do_not_depend_on_the_memory_of_a_task(spark):
+    facts = _planted(spark).cache()
+    whole, parts = (fit_forest(facts, num_trees=5, max_depth=4, max_memory_mb=mb) for mb in (128, 0))
+    assert (whole.cut == parts.cut).all() and (whole.feature == parts.feature).all()
+    assert whole.value == pytest.approx(parts.value)
+
+
 def test_constant_label_gives_zero_importances(spark):
     result = forest_feature_importances(_planted(spark, n=50, constant=5.0), num_trees=5).collect()
     assert len(result) == 5
