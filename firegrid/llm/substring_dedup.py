@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firegrid.llm.worker import slices_of_text, with_python_columns
-from firegrid.session import store
+from firegrid.session import shuffles_removed, store
 from firegrid.sources.tables import read_table
 
 #: Neighbouring words whose hash can name a bucket.
@@ -200,7 +200,9 @@ def compare_strings(sent: DataFrame, words: int) -> DataFrame:
     one without ``packed`` stands for ``windows`` windows known to be repeats.
     """
     dealt = sent.repartition("bucket").sortWithinPartitions("bucket", "key")
-    found = store(dealt.mapInArrow(_compare(words), "key bigint, own int, start int, windows int, packed binary"), "windows")
+    # The strings take more disk than all that follows, and nothing reads them again.
+    with shuffles_removed(sent.sparkSession):
+        found = store(dealt.mapInArrow(_compare(words), "key bigint, own int, start int, windows int, packed binary"), "windows")
     single = found.where("packed is not null")
     first = single.groupBy("packed").agg(F.min("key").alias("first"))
     late = single.join(first, "packed").where("key > first")

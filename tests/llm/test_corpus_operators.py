@@ -417,3 +417,19 @@ def test_one_far_out_key_leaves_the_others_spread(spark):
     rows = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text").union(spark.createDataFrame([(2**62, "far")]))
     cells = fingerprints.with_followers(rows, "doc_id", "text", cells=50).where("NOT borrowed").groupBy("cell").count().collect()
     assert len(cells) > 40 and max(r["count"] for r in cells) < 100
+
+
+def test_compared_strings_leave_no_shuffle_on_disk(spark):
+    from firegrid.llm.substring_dedup import compare_strings
+
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    # Made up for the test: one string of three words in two documents.
+    rows = [(1, key, 0, 0, 0, bytearray(b" a b c")) for key in (1, 2)]
+    sent = spark.createDataFrame(rows, "bucket bigint, key bigint, own int, start int, windows int, packed binary")
+    found = compare_strings(sent, 3)
+    assert shuffled() <= before
+    assert [tuple(row) for row in found.collect()] == [(2, 0, 0, 1)]
