@@ -54,7 +54,7 @@ def test_best_split_lowers_the_squared_error_most():
 
 
 def test_trees_do_not_depend_on_the_memory_of_a_task(spark):
-    facts = _planted(spark).cache()
+    facts = _planted(spark).coalesce(1).cache()  # one file, so that both forests draw the same samples
     whole, parts = (fit_forest(facts, num_trees=5, max_depth=4, max_memory_mb=mb) for mb in (128, 0))
     assert (whole.cut == parts.cut).all() and (whole.feature == parts.feature).all()
     assert whole.value == pytest.approx(parts.value)
