@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from firegrid.llm import lexical_search, substring_dedup, token_alignment
@@ -161,6 +162,19 @@ def test_alignment_keeps_no_words():
     assert size() == before
 
 
+def test_workers_hold_no_tokenizers_after_their_task(spark):
+    def held(_):
+        import gc
+
+        found = sum(type(value).__name__ == "TokenizerPair" for value in gc.get_objects())
+        yield pa.RecordBatch.from_pydict({"held": [found]})
+
+    texts = spark.createDataFrame([(i, "some words made up for the test") for i in range(8)], "doc_id bigint, text string")
+    models = read_model(None, "byte_bpe_50k.json"), read_model(None, "piece_bpe_32k.model")
+    assert token_alignment.align_texts(texts.repartition(4), *models).count() == 8
+    assert {row["held"] for row in spark.range(0, 8, 1, 4).mapInArrow(held, "held bigint").collect()} == {0}
+
+
 def test_fragments_combine_in_any_order():
     tokens = token_alignment.Open(0, [1, 2, 3, 4, 5], [2, 4, 5, 8, 9], 0, [6, 7, 8, 9], [1, 5, 6, 9])
     whole = token_alignment.align(tokens)
