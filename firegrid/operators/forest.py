@@ -2,15 +2,20 @@
 
 Features are cut into bins at their quantiles, and rows are stored as a few
 bytes each.  All trees grow by one level in a pass: every task adds up weights
-and labels by tree, node and bin, these sums meet by tree and node, and the
-split that lowers the variance most is chosen.  What a task keeps in memory
-depends on the size of the trees, not on the number of rows.
+and labels of some trees over a share of the rows by node and bin, and the split
+that lowers the variance most is chosen.  Sums of several shares first meet by
+tree and node; they are large beside a small share, so shares hold millions of
+rows and it is the trees that are dealt to many tasks.  What a task keeps in
+memory depends on the size of the trees, not on the number of rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from copy import copy
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,8 +25,10 @@ from pyspark.sql import functions as F
 
 from firegrid.session import store
 
-#: Rows that are packed together at most, and that are worth a task of their own.
-_PACK, _TASK = 100_000, 50_000
+#: Rows that are packed together at most, and that are worth sums of their own.
+_PACK, _SHARE = 100_000, 4_000_000
+#: Visits of a row by a tree that are worth a task of their own.
+_VISITS = 15_000_000
 #: Nodes whose sums travel together.
 _NODES = 64
 #: A cut that no bin lies above: the node is not split, and its rows go on to the left.
@@ -50,6 +57,13 @@ class Forest:
             node = 2 * node + 1 + above
         return node
 
+    def top(self, trees: range, depth: int) -> Forest:
+        """Some trees above a level: all that it takes to find the level's nodes."""
+        part = copy(self)
+        part.feature, part.cut = (rules[trees.start : trees.stop, : 2**depth - 1] for rules in (self.feature, self.cut))
+        part.value = part.gain = None
+        return part
+
     def predict(self) -> Column:
         """Mean of the trees' values for the feature columns of a table."""
         depth = int(math.log2(self.feature.shape[1] + 1)) - 1
@@ -104,20 +118,22 @@ def _packed(rows: DataFrame, forest: Forest, label: str, tasks: int) -> DataFram
 def _sums(forest: Forest, trees: range, depth: int, n_bins: int):
     """Task that adds up weights and weighted labels of its packs by tree, node of a level, feature and bin."""
     n_nodes, n_features = 2**depth, len(forest.features)
+    forest = forest.top(trees, depth)
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         drawn = _times_drawn()
         sums = np.zeros((len(trees), 2, n_features, n_nodes, n_bins))
         for batch in batches:
-            for number, bins, labels in zip(*(column.to_pylist() for column in batch.columns)):
-                bins, labels = np.frombuffer(bins, np.uint8).reshape(-1, n_features), np.frombuffer(labels)
-                for tree, total in zip(trees, sums):
+            for number, bins, labels in zip(*batch.columns):
+                bins, labels = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, n_features), np.frombuffer(labels.as_buffer())
+                for i_tree, total in enumerate(sums):
                     # The same sample in every pass.
-                    weights = drawn[np.random.default_rng([forest.seed, tree, number]).integers(0, 65_536, len(labels), np.uint16)]
+                    sample = np.random.default_rng([forest.seed, trees[i_tree], number.as_py()])
+                    weights = drawn[sample.integers(0, 65_536, len(labels), np.uint16)]
                     held = np.flatnonzero(weights)
                     own, weights = bins[held], weights[held]
                     weighted = weights * labels[held]
-                    first = (forest.nodes(tree, own, depth) - (n_nodes - 1)) * n_bins
+                    first = (forest.nodes(i_tree, own, depth) - (n_nodes - 1)) * n_bins
                     for i in range(n_features):
                         place = first + own[:, i]
                         total[0, i] += np.bincount(place, weights, n_nodes * n_bins).reshape(n_nodes, n_bins)
@@ -168,6 +184,16 @@ def _choose(n_features: int, n_bins: int):
     return run
 
 
+def _one_by_one(add, choose):
+    """Task that has all rows of its trees, so that their sums go nowhere."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
+        for sums in add(batches):
+            yield from choose([sums])
+
+    return run
+
+
 def grow_forest(
     rows: DataFrame, features: Sequence[str], label: str, num_trees: int, max_depth: int, max_bins: int, seed: int, max_memory_mb: int
 ) -> Forest:
@@ -175,28 +201,37 @@ def grow_forest(
 
     Every feature is tried at every split, at up to ``max_bins`` - 1 quantiles
     (``max_bins`` is 255 at most).  A task's sums take up to ``max_memory_mb``;
-    levels that need more are done for some trees at a time.
+    levels that need more are dealt to more tasks with fewer trees each.
     """
     if not 2 <= max_bins <= _NO_CUT:
         raise ValueError(f"max_bins must be from 2 to {_NO_CUT}")
-    shares = [i / max_bins for i in range(1, max_bins)]
-    cuts = [np.unique(c) for c in rows.approxQuantile(list(features), shares, 0.1 / max_bins)]
+    quantiles = [i / max_bins for i in range(1, max_bins)]
+    cuts = [np.unique(c) for c in rows.approxQuantile(list(features), quantiles, 0.1 / max_bins)]
     mean, n_rows = rows.agg(F.avg(label), F.count(label)).first()
     forest = Forest(features, cuts, num_trees, max_depth, seed, mean or 0.0)
-    # Each task sends sums for all nodes, however few rows it has.
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows // _TASK)
-    packs = _packed(rows, forest, label, tasks)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Shares of the rows times groups of trees keep all cores busy.
+    groups = max(1, cores // (1 + n_rows // _SHARE))
+    shares = cores // groups
+    groups = min(groups, 1 + n_rows * num_trees // _VISITS)
+    packs = _packed(rows, forest, label, shares)
+    choose = _choose(len(features), max_bins)
+    kinds = "tree bigint, node bigint, feature bigint, cut bigint, gain double, left double, right double"
     for depth in range(max_depth):
         tree_mb = 2**depth * 2 * len(features) * max_bins * 8 / 2**20
-        some = max(1, int(max_memory_mb / tree_mb))
-        for begin in range(0, num_trees, some):
-            trees = range(begin, min(begin + some, num_trees))
-            sums = packs.mapInArrow(_sums(forest, trees, depth, max_bins), "tree bigint, start bigint, sums binary")
-            dealt = sums.repartition(1 + int(len(trees) * tree_mb * tasks / 16), "tree", "start")
-            kinds = "tree bigint, node bigint, feature bigint, cut bigint, gain double, left double, right double"
-            chosen = dealt.mapInArrow(_choose(len(features), max_bins), kinds).toArrow()
-            tree, node, feature, cut, gain, left, right = (c.to_numpy() for c in chosen.columns)
-            node = node + 2**depth - 1
-            forest.feature[tree, node], forest.cut[tree, node], forest.gain[tree, node] = feature, cut, gain
-            forest.value[tree, 2 * node + 1], forest.value[tree, 2 * node + 2] = left, right
+        some = max(1, min(math.ceil(num_trees / groups), int(max_memory_mb / tree_mb)))
+        adders = [_sums(forest, range(at, min(at + some, num_trees)), depth, max_bins) for at in range(0, num_trees, some)]
+        if shares == 1:
+            # Jobs of their own: a union of single partitions would be one task.
+            with ThreadPoolExecutor(groups) as pool:
+                found = pool.map(lambda add: packs.mapInArrow(_one_by_one(add, choose), kinds).toArrow(), adders)
+                chosen = pa.concat_tables(found)
+        else:
+            sums = reduce(DataFrame.union, [packs.mapInArrow(add, "tree bigint, start bigint, sums binary") for add in adders])
+            dealt = sums.repartition(1 + int(num_trees * tree_mb * shares / 16), "tree", "start")
+            chosen = dealt.mapInArrow(choose, kinds).toArrow()
+        tree, node, feature, cut, gain, left, right = (c.to_numpy() for c in chosen.columns)
+        node = node + 2**depth - 1
+        forest.feature[tree, node], forest.cut[tree, node], forest.gain[tree, node] = feature, cut, gain
+        forest.value[tree, 2 * node + 1], forest.value[tree, 2 * node + 2] = left, right
     return forest

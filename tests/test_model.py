@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firegrid.operators import forest
 from firegrid.operators.forest import best_splits
 from firegrid.operators.model import (
     fire_risk_scores,
@@ -60,6 +61,19 @@ def test_trees_do_not_depend_on_the_memory_of_a_task(spark):
     assert whole.value == pytest.approx(parts.value)
 
 
+def test_trees_do_not_depend_on_shares_and_small_tables_send_no_sums(spark, monkeypatch):
+    facts = _planted(spark).coalesce(1).cache()  # one file, so that both forests draw the same samples
+    dealt, deal = [], type(facts).repartition
+    monkeypatch.setattr(type(facts), "repartition", lambda *args: dealt.append(args) or deal(*args))
+    whole = fit_forest(facts, num_trees=5, max_depth=3)
+    assert not dealt
+    monkeypatch.setattr(forest, "_SHARE", 100)
+    shared = fit_forest(facts, num_trees=5, max_depth=3)
+    assert len(dealt) == 3
+    assert (whole.cut == shared.cut).all() and (whole.feature == shared.feature).all()
+    assert whole.value == pytest.approx(shared.value)
+
+
 def test_constant_label_gives_zero_importances(spark):
     result = forest_feature_importances(_planted(spark, n=50, constant=5.0), num_trees=5).collect()
     assert len(result) == 5
